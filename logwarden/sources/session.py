@@ -2,10 +2,12 @@
 
 * The session time zone is UTC: days, midnights and hours are UTC.
 * The evaluation instant of a job comes from its ``as_of`` argument, else
-  from the session setting ``spark.logwarden.asOf``, else the clock.
+  from the session setting ``spark.logwarden.asOf``, else the environment
+  variable ``LOGWARDEN_AS_OF``, else the clock.
 * Written tables and lineage cuts go under the shared folder the cluster
-  names in ``spark.checkpoint.dir``; a job never picks a machine-local
-  folder itself.
+  names in ``spark.checkpoint.dir`` (or, for launchers that configure jobs
+  before the session exists, ``LOGWARDEN_SHARED_DIR``); a job never picks a
+  machine-local folder itself.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from pyspark.sql import SparkSession
 from logwarden.functions.timebounds import to_instant
 
 AS_OF_KEY = "spark.logwarden.asOf"
+# Fallbacks for launchers that configure a job before its session exists.
+AS_OF_ENV = "LOGWARDEN_AS_OF"
+SHARED_DIR_ENV = "LOGWARDEN_SHARED_DIR"
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -31,10 +36,10 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def resolve_as_of(spark: SparkSession, as_of=None) -> dt.datetime:
-    """The evaluation instant: argument, then session setting, then now."""
+    """The evaluation instant: argument, session setting, environment, now."""
     if as_of is not None and as_of != "":
         return to_instant(as_of)
-    configured = spark.conf.get(AS_OF_KEY, None)
+    configured = spark.conf.get(AS_OF_KEY, None) or os.environ.get(AS_OF_ENV)
     return to_instant(configured if configured else None)
 
 
@@ -43,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = os.environ.get(SHARED_DIR_ENV)
     if not path:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "
