@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.operators import access as A
+from logwarden.operators import correlations as C
 from logwarden.operators import logins as L
 from logwarden.operators import permissions as P
+from logwarden.operators import quality as Q
 from logwarden.sources.session import prepare_session, resolve_as_of
 from logwarden.sources.tables import read_table, table_path
 
@@ -299,3 +301,110 @@ def new_sensitive_resources(spark: SparkSession, folder: str, as_of=None,
     """Recent sensitive accesses marked first access to the resource."""
     t = _start(spark, as_of)
     return A.new_sensitive_resources(_read(spark, folder, "data_access_logs"), t, lookback_days)
+
+
+# ---------------------------------------------------------------- validation
+
+
+def null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of every required column of the five tables."""
+    prepare_session(spark)
+    names = ["auth_logs", "data_access_logs", "user_permissions_audit", "users", "ip_geolocation"]
+    return Q.null_violations({n: _read(spark, folder, n) for n in names})
+
+
+def check_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Values breaking the privilege-level and event-type rules."""
+    prepare_session(spark)
+    return Q.check_violations(_read(spark, folder, "users"), _read(spark, folder, "auth_logs"))
+
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL or repeated keys of users and ip_geolocation."""
+    prepare_session(spark)
+    return Q.key_violations(_read(spark, folder, "users"), _read(spark, folder, "ip_geolocation"))
+
+
+# ---------------------------------------------------------------- controls and sequences
+
+
+def failed_logins_allowlisted(spark: SparkSession, folder: str, as_of=None, window_hours=None,
+                              threshold=None) -> DataFrame:
+    """Failed-login findings without allowlisted users or addresses."""
+    t = _start(spark, as_of)
+    return C.failed_logins_allowlisted(_read(spark, folder, "auth_logs"),
+                                       _read(spark, folder, "allowlist"), t, window_hours,
+                                       threshold)
+
+
+def unusual_volume_allowlisted(spark: SparkSession, folder: str, as_of=None,
+                               baseline_days=None, multiplier=None) -> DataFrame:
+    """Unusual-volume rows without allowlisted users."""
+    t = _start(spark, as_of)
+    return C.unusual_volume_allowlisted(_read(spark, folder, "data_access_logs"),
+                                        _read(spark, folder, "allowlist"), t, baseline_days,
+                                        multiplier)
+
+
+def expired_allowlist_activity(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Activity outside its allowlist entry's active period."""
+    t = _start(spark, as_of)
+    return C.expired_allowlist_activity(_read(spark, folder, "allowlist"),
+                                        _read(spark, folder, "auth_logs"),
+                                        _read(spark, folder, "data_access_logs"), t)
+
+
+def off_hours_outside_maintenance(spark: SparkSession, folder: str, as_of=None,
+                                  start_hour=None, end_hour=None, timezone=None) -> DataFrame:
+    """Off-hours sensitive accesses not covered by a maintenance window."""
+    t = _start(spark, as_of)
+    return C.off_hours_outside_maintenance(_read(spark, folder, "data_access_logs"),
+                                           _read(spark, folder, "maintenance_windows"), t,
+                                           start_hour, end_hour, timezone)
+
+
+def escalations_outside_maintenance(spark: SparkSession, folder: str, as_of=None,
+                                    lookback_days=None, admin_keyword=None) -> DataFrame:
+    """Escalations whose admin had no covering maintenance window."""
+    t = _start(spark, as_of)
+    return C.escalations_outside_maintenance(_read(spark, folder, "user_permissions_audit"),
+                                             _read(spark, folder, "users"),
+                                             _read(spark, folder, "maintenance_windows"), t,
+                                             lookback_days, admin_keyword)
+
+
+def escalation_then_sensitive_access(spark: SparkSession, folder: str, as_of=None,
+                                     lookback_days=None, admin_keyword=None,
+                                     follow_hours=None) -> DataFrame:
+    """Escalations followed by the target's sensitive accesses."""
+    t = _start(spark, as_of)
+    return C.escalation_then_sensitive_access(_read(spark, folder, "user_permissions_audit"),
+                                              _read(spark, folder, "users"),
+                                              _read(spark, folder, "data_access_logs"), t,
+                                              lookback_days, admin_keyword, follow_hours)
+
+
+def failures_then_export(spark: SparkSession, folder: str, as_of=None, window_hours=None,
+                         threshold=None, follow_hours=None) -> DataFrame:
+    """Flagged failure pairs followed by exports of the user."""
+    t = _start(spark, as_of)
+    return C.failures_then_export(_read(spark, folder, "auth_logs"),
+                                  _read(spark, folder, "data_access_logs"), t, window_hours,
+                                  threshold, follow_hours)
+
+
+def user_activity_profile(spark: SparkSession, folder: str, as_of=None, days=None) -> DataFrame:
+    """One investigation row per account over a period."""
+    t = _start(spark, as_of)
+    return C.user_activity_profile(_read(spark, folder, "auth_logs"),
+                                   _read(spark, folder, "data_access_logs"),
+                                   _read(spark, folder, "user_permissions_audit"),
+                                   _read(spark, folder, "users"), t, days)
+
+
+def department_volume_rollup(spark: SparkSession, folder: str, as_of=None,
+                             days=None) -> DataFrame:
+    """Bytes and accesses by department and operation with subtotals."""
+    t = _start(spark, as_of)
+    return C.department_volume_rollup(_read(spark, folder, "data_access_logs"),
+                                      _read(spark, folder, "users"), t, days)

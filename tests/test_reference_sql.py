@@ -46,12 +46,32 @@ CASES = {
     "top_exported_resources": ({}, dict(k=50)),
     "daily_volume_zscores": ({}, {}),
     "new_sensitive_resources": ({}, dict(lookback_days=90)),
+    "null_violations": ({}, {}),
+    "check_violations": ({}, {}),
+    "key_violations": ({}, {}),
+    "failed_logins_allowlisted": ({}, dict(window_hours=24, threshold=5)),
+    "expired_allowlist_activity": ({}, {}),
+    "off_hours_outside_maintenance": ({}, dict(start_hour=8, end_hour=18, timezone="UTC")),
+    "escalations_outside_maintenance": ({}, dict(lookback_days=14, admin_keyword="ADMIN")),
+    "escalation_then_sensitive_access": ({}, dict(lookback_days=14, admin_keyword="ADMIN",
+                                                  follow_hours=24)),
+    "failures_then_export": ({"window_hours": 72, "threshold": 3},
+                             dict(window_hours=72, threshold=3, follow_hours=24)),
+    "user_activity_profile": ({}, dict(days=30)),
+    "department_volume_rollup": ({}, dict(days=30)),
 }
 
+ALLOWLISTED_USERS = (
+    "NOT EXISTS (SELECT 1 FROM allowlist a WHERE a.kind = 'user'"
+    " AND a.value = data_access_logs.user_id AND a.added_ts <= TIMESTAMPTZ '{as_of}'"
+    " AND (a.expires_ts IS NULL OR a.expires_ts > TIMESTAMPTZ '{as_of}'))"
+)
+
 VOLUME_CASES = {
     "unusual_data_volume": ("user_id", "TRUE"),
     "volume_by_operation": ("user_id, operation_type", "TRUE"),
     "sensitive_volume_alerts": ("user_id", "is_sensitive"),
+    "unusual_volume_allowlisted": ("user_id", ALLOWLISTED_USERS.replace("{as_of}", AS_OF)),
 }
 
 
