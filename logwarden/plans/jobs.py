@@ -15,7 +15,10 @@ from logwarden.operators import correlations as C
 from logwarden.operators import logins as L
 from logwarden.operators import permissions as P
 from logwarden.operators import quality as Q
-from logwarden.sources.session import prepare_session, resolve_as_of
+from logwarden.sources import loaders as LD
+from logwarden.sources.schemas import LOG_TABLES
+from logwarden.sources.session import new_run_folder, prepare_session, resolve_as_of
+from logwarden.sources.store import TableStore
 from logwarden.sources.tables import read_table, table_path
 
 
@@ -408,3 +411,90 @@ def department_volume_rollup(spark: SparkSession, folder: str, as_of=None,
     t = _start(spark, as_of)
     return C.department_volume_rollup(_read(spark, folder, "data_access_logs"),
                                       _read(spark, folder, "users"), t, days)
+
+
+# ---------------------------------------------------------------- loading and layout
+
+
+def _store(spark: SparkSession, job: str, output: str | None) -> TableStore:
+    return TableStore(spark, output or new_run_folder(spark, job))
+
+
+def _raw_paths(folder: str) -> dict[str, str]:
+    return {n: table_path(folder, n) for n in LD.LOAD_ORDER}
+
+
+def load_auth_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Validate and load authentication logs into a date-partitioned table."""
+    prepare_session(spark)
+    return LD.load_table(spark, "auth_logs", table_path(folder, "auth_logs"),
+                         _store(spark, "load_auth_logs", output))
+
+
+def load_data_access_logs(spark: SparkSession, folder: str,
+                          output: str | None = None) -> DataFrame:
+    """Validate and load data-access logs into a date-partitioned table."""
+    prepare_session(spark)
+    return LD.load_table(spark, "data_access_logs", table_path(folder, "data_access_logs"),
+                         _store(spark, "load_data_access_logs", output))
+
+
+def load_permission_audit(spark: SparkSession, folder: str,
+                          output: str | None = None) -> DataFrame:
+    """Validate and load the permission audit log into a date-partitioned table."""
+    prepare_session(spark)
+    return LD.load_table(spark, "user_permissions_audit",
+                         table_path(folder, "user_permissions_audit"),
+                         _store(spark, "load_permission_audit", output))
+
+
+def load_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the user directory, rejecting key and privilege-rule breaks."""
+    prepare_session(spark)
+    return LD.load_table(spark, "users", table_path(folder, "users"),
+                         _store(spark, "load_users", output))
+
+
+def load_ip_geolocation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the address-to-place mapping, rejecting missing or repeated addresses."""
+    prepare_session(spark)
+    return LD.load_table(spark, "ip_geolocation", table_path(folder, "ip_geolocation"),
+                         _store(spark, "load_ip_geolocation", output))
+
+
+def load_all_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Reload the five tables in one publication; loaded and rejected counts."""
+    prepare_session(spark)
+    return LD.load_all(spark, _raw_paths(folder), _store(spark, "load_all_tables", output))
+
+
+def dedupe_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Deduplicated copies of the logs and repeats per table and day."""
+    prepare_session(spark)
+    return LD.dedupe_logs(spark, _raw_paths(folder), _store(spark, "dedupe_logs", output))
+
+
+def append_auth_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Append each daily delivery of authentication logs exactly once."""
+    prepare_session(spark)
+    store = _store(spark, "append_auth_logs", output)
+    raw = LD.read_raw(spark, "auth_logs", table_path(folder, "auth_logs"))
+    return LD.append_deliveries(spark, raw, store)
+
+
+def write_clustered_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the three logs, rewrite them for lookups, report rows per day."""
+    prepare_session(spark)
+    store = _store(spark, "write_clustered_logs", output)
+    for name in LOG_TABLES:
+        valid, _ = LD.split_log(LD.read_raw(spark, name, table_path(folder, name)), name)
+        LD.write_clustered(store, name, valid)
+    return LD.layout_report(spark, store)
+
+
+def upsert_user_directory(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge the raw user rows into the keyed user dimension."""
+    prepare_session(spark)
+    store = _store(spark, "upsert_user_directory", output)
+    batch = LD.read_raw(spark, "users", table_path(folder, "users"))
+    return LD.merge_user_directory(spark, batch, store)
