@@ -8,13 +8,18 @@ mean their defaults, and ``as_of`` falls back to the session setting
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from logwarden.functions.timebounds import to_day, to_instant, ts_lit
 from logwarden.operators import access as A
 from logwarden.operators import correlations as C
 from logwarden.operators import logins as L
 from logwarden.operators import permissions as P
 from logwarden.operators import quality as Q
+from logwarden.plans import backfill as B
+from logwarden.plans import suite as S
 from logwarden.sources import loaders as LD
 from logwarden.sources.schemas import LOG_TABLES
 from logwarden.sources.session import new_run_folder, prepare_session, resolve_as_of
@@ -498,3 +503,114 @@ def upsert_user_directory(spark: SparkSession, folder: str, output: str | None =
     store = _store(spark, "upsert_user_directory", output)
     batch = LD.read_raw(spark, "users", table_path(folder, "users"))
     return LD.merge_user_directory(spark, batch, store)
+
+
+# ---------------------------------------------------------------- suites and replays
+
+
+def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    names = ["auth_logs", "data_access_logs", "user_permissions_audit", "users",
+             "ip_geolocation"]
+    return {n: _read(spark, folder, n) for n in names}
+
+
+def _params(**kwargs) -> S.DetectionParams:
+    return S.DetectionParams(**kwargs)
+
+
+def detection_suite(spark: SparkSession, folder: str, as_of=None, output: str | None = None,
+                    **params) -> DataFrame:
+    """Run the five detections at one instant, store findings, count rows.
+
+    Findings go under ``<output>/as_of=<instant>``; a rerun at the same
+    instant publishes a new version that replaces the old findings.
+    """
+    t = _start(spark, as_of)
+    root = output or new_run_folder(spark, "detection_suite")
+    store = TableStore(spark, f"{root}/as_of={t:%Y%m%dT%H%M%S}")
+    S.write_findings(S.run_all(_tables(spark, folder), t, _params(**params), sort=False), store)
+    return S.findings_report(store)
+
+
+def unified_alerts(spark: SparkSession, folder: str, as_of=None, output: str | None = None,
+                   **params) -> DataFrame:
+    """Flagged rows of all detections in one alert table, appended per run."""
+    t = _start(spark, as_of)
+    store = _store(spark, "unified_alerts", output)
+    alerts = S.flagged_rows(_tables(spark, folder), t, _params(**params))
+    tag = t.isoformat()
+    store.append("alerts", alerts.withColumn("as_of", ts_lit(t)), tag)
+    stored = store.read("alerts")
+    return stored.where(stored["as_of"] == ts_lit(t)).drop("as_of")
+
+
+def user_risk_summary(spark: SparkSession, folder: str, as_of=None, **params) -> DataFrame:
+    """Flagged detection rows rolled up per user."""
+    t = _start(spark, as_of)
+    return S.user_risk_summary(S.flagged_rows(_tables(spark, folder), t, _params(**params)))
+
+
+def _default_days(spark: SparkSession, first_day, last_day, span: int = 30):
+    """The last ``span`` complete days before the evaluation instant by default."""
+    if first_day is not None and last_day is not None:
+        return to_day(first_day), to_day(last_day)
+    end = resolve_as_of(spark, None).date() - dt.timedelta(days=1)
+    last = to_day(last_day) if last_day is not None else end
+    first = to_day(first_day) if first_day is not None else last - dt.timedelta(days=span - 1)
+    return first, last
+
+
+def failed_logins_backfill(spark: SparkSession, folder: str, first_day=None, last_day=None,
+                           window_hours=None, threshold=None,
+                           output: str | None = None) -> DataFrame:
+    """Daily failed-login runs replayed over a range of days."""
+    prepare_session(spark)
+    d0, d1 = _default_days(spark, first_day, last_day)
+    df = B.failed_logins_backfill(_read(spark, folder, "auth_logs"), d0, d1, window_hours,
+                                  threshold)
+    store = _store(spark, "failed_logins_backfill", output)
+    return B.write_daily_findings(store, "failed_logins", df, d0, d1)
+
+
+def unusual_volume_backfill(spark: SparkSession, folder: str, first_day=None, last_day=None,
+                            baseline_days=None, multiplier=None,
+                            output: str | None = None) -> DataFrame:
+    """Daily unusual-volume runs replayed over a range of days."""
+    prepare_session(spark)
+    d0, d1 = _default_days(spark, first_day, last_day)
+    df = B.unusual_volume_backfill(_read(spark, folder, "data_access_logs"), d0, d1,
+                                   baseline_days, multiplier)
+    store = _store(spark, "unusual_volume_backfill", output)
+    return B.write_daily_findings(store, "unusual_data_volume", df, d0, d1)
+
+
+def _default_hours(spark: SparkSession, first_as_of, last_as_of, span_hours: int):
+    last = (to_instant(last_as_of) if last_as_of is not None
+            else resolve_as_of(spark, None).replace(minute=0, second=0, microsecond=0))
+    first = (to_instant(first_as_of) if first_as_of is not None
+             else last - dt.timedelta(hours=span_hours))
+    return first, last
+
+
+def merge_failed_login_findings(spark: SparkSession, folder: str, first_as_of=None,
+                                last_as_of=None, window_hours=None, threshold=None,
+                                output: str | None = None) -> DataFrame:
+    """Hourly failed-login runs merged into one findings row per pair.
+
+    By default the runs cover the week before the evaluation instant.
+    """
+    prepare_session(spark)
+    h0, h1 = _default_hours(spark, first_as_of, last_as_of, 7 * 24)
+    store = _store(spark, "merge_failed_login_findings", output)
+    return B.merge_failed_login_findings(_read(spark, folder, "auth_logs"), store, h0, h1,
+                                         window_hours, threshold)
+
+
+def scheduled_detection_runs(spark: SparkSession, folder: str, first_as_of=None,
+                             last_as_of=None, output: str | None = None,
+                             **params) -> DataFrame:
+    """The suite at every whole hour of a period (by default the last 3 hours)."""
+    prepare_session(spark)
+    h0, h1 = _default_hours(spark, first_as_of, last_as_of, 3)
+    store = _store(spark, "scheduled_detection_runs", output)
+    return S.scheduled_runs(_tables(spark, folder), store, h0, h1, _params(**params))

@@ -100,9 +100,12 @@ class TableStore:
         self._commit([(name, "replace", None, path)])
         return path
 
-    def replace_many(self, tables: dict[str, str]) -> None:
+    def replace_many(self, tables: dict[str, str], tag: str | None = None,
+                     info: dict[str, str] | None = None) -> None:
         """Publish already written versions of several tables in one commit."""
-        self._commit([(name, "replace", None, path) for name, path in tables.items()])
+        info = info or {}
+        self._commit([(name, "replace", tag, path, info.get(name))
+                      for name, path in tables.items()])
 
     def append(self, name: str, df: DataFrame, tag: str, partition_by: list[str] | None = None,
                sort_by: list[str] | None = None) -> bool:
@@ -120,6 +123,18 @@ class TableStore:
         """
         self._commit([(name, "append", tag, path, info) for name, tag, path, info in entries])
 
+    def replace_partitions(self, name: str, df: DataFrame, column: str, values: list[str],
+                           info: dict[str, str] | None = None) -> str:
+        """Replace the partitions ``values`` of ``name`` (and only those).
+
+        ``df`` is written partitioned by ``column``; every listed value is
+        committed, so a value with no rows now reads as empty.
+        """
+        path = self.write_version(name, df, partition_by=[column])
+        info = info or {}
+        self._commit([(name, "part", v, path, info.get(v)) for v in values])
+        return path
+
     # ------------------------------------------------------------ reads
 
     def has_tag(self, name: str, tag: str) -> bool:
@@ -146,6 +161,30 @@ class TableStore:
             appends = appends.where(F.col("committed_at") > F.lit(since))
         return replaces.select("tag", "path", "committed_at", "info").unionByName(appends)
 
+    def partitions(self, name: str) -> DataFrame:
+        """Latest commit of each partition value of a partition-replaced table."""
+        log = self._log().where((F.col("table_name") == name) & (F.col("kind") == "part"))
+        return (log.groupBy("tag")
+                .agg(F.max(F.struct("committed_at", "path", "info")).alias("last"))
+                .select("tag", F.col("last.path").alias("path"),
+                        F.col("last.committed_at").alias("committed_at"),
+                        F.col("last.info").alias("info")))
+
+    def read_partitioned(self, name: str, column: str, schema: T.StructType) -> DataFrame:
+        """Current rows of a partition-replaced table (the log is small)."""
+        live: dict[str, list[str]] = {}
+        for r in self.partitions(name).collect():
+            live.setdefault(r["path"], []).append(r["tag"])
+        parts = [self.spark.read.schema(schema).parquet(path)
+                 .where(F.col(column).cast("string").isin(values))
+                 for path, values in sorted(live.items())]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def paths(self, name: str) -> list[str]:
         """Folders holding the current content of ``name`` (the log is small)."""
         rows = self._visible(name).orderBy("committed_at").collect()
