@@ -9,7 +9,7 @@ bucket, so a hot key is spread over as many tasks as it has buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,3 +38,33 @@ def interval_join(events: DataFrame, intervals: DataFrame, keys: list[tuple[str,
     upper = (t <= s + F.lit(width_micros)) if end_inclusive else (t < s + F.lit(width_micros))
     joined = ev.join(iv, cond, "inner").where((t >= s) & upper)
     return joined.drop("_ev_bucket", "_iv_bucket")
+
+
+def merge_close_intervals(pieces: DataFrame, keys: list[str], gap_micros: int,
+                          bucket_micros: int | None = None) -> DataFrame:
+    """Merge ``[start, end]`` pieces per key whenever the next starts < gap after.
+
+    ``pieces`` has the key columns, ``start``, ``end`` (timestamps) and
+    ``n`` (a count). Merging is associative, so it runs in two passes:
+    first inside time buckets (spreading a hot key over many tasks), then
+    over the few merged intervals per key.
+    """
+
+    def merge(df: DataFrame, part: list[str]) -> DataFrame:
+        order = Window.partitionBy(*part).orderBy("start", "end")
+        before = order.rowsBetween(Window.unboundedPreceding, -1)
+        prev_end = F.max("end").over(before)
+        gap = F.unix_micros("start") - F.unix_micros(prev_end)
+        opens = F.when(prev_end.isNull() | (gap >= F.lit(gap_micros)), 1).otherwise(0)
+        grouped = df.withColumn("_new", opens).withColumn(
+            "_group", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        return (grouped.groupBy(*part, "_group")
+                .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                     F.sum("n").cast("bigint").alias("n"))
+                .drop("_group"))
+
+    if bucket_micros:
+        bucketed = pieces.withColumn("_bucket",
+                                     F.floor(F.unix_micros("start") / F.lit(bucket_micros)))
+        pieces = merge(bucketed, [*keys, "_bucket"]).drop("_bucket")
+    return merge(pieces, keys)

@@ -169,16 +169,19 @@ def sensitive_volume_alerts(access: DataFrame, as_of=None, baseline_days=30,
 
 
 def sensitive_access_local(access: DataFrame, as_of=None, timezone="UTC",
-                           days: int = 7) -> DataFrame:
+                           days: int | None = 7) -> DataFrame:
     """Sensitive accesses with ``ts >= as_of - days`` and their local hour.
 
-    NULL and false sensitivity are out; no upper bound on ``ts``.
+    NULL and false sensitivity are out; no upper bound on ``ts``. With
+    ``days=None`` there is no age limit either.
     """
     zone = check_zone(param(timezone, "UTC"))
-    start = shift(to_instant(as_of), days=-days)
+    rows = access.where(F.col("is_sensitive"))
+    if days is not None:
+        rows = rows.where(since("ts", shift(to_instant(as_of), days=-days)))
     local = local_wall_clock("ts", zone)
     return (
-        access.where(F.col("is_sensitive") & since("ts", start))
+        rows
         .withColumn("local_ts", local)
         .withColumn("local_hour", F.hour("local_ts").cast("int"))
     )

@@ -478,3 +478,23 @@ def country_hops(auth: DataFrame, geo: DataFrame, as_of=None, lookback_days=7,
                 F.col("p.country").alias("prev_country"),
                 "ts", "source_ip", "country")
     )
+
+
+def failed_login_bursts(auth: DataFrame, gap_minutes=30, min_failures=5) -> DataFrame:
+    """Bursts of failures per (user, address) separated by quiet gaps.
+
+    A burst is a maximal run of failures each less than ``gap_minutes``
+    after the previous one; bursts with at least ``min_failures`` rows are
+    kept. Rows are merged per day first, then across days.
+    """
+    from logwarden.functions.intervals import merge_close_intervals
+
+    gap = positive_int(gap_minutes, 30, "gap_minutes") * 60_000_000
+    n = positive_int(min_failures, 5, "min_failures")
+    pieces = (auth.where((F.col("event_type") == LOGIN_FAILED) & F.col("ts").isNotNull())
+              .select("user_id", "source_ip", F.col("ts").alias("start"), F.col("ts").alias("end"),
+                      F.lit(1).cast("bigint").alias("n")))
+    bursts = merge_close_intervals(pieces, ["user_id", "source_ip"], gap, 24 * _MICROS_PER_HOUR)
+    return bursts.where(F.col("n") >= n).select(
+        "user_id", "source_ip", F.col("start").alias("burst_start"),
+        F.col("end").alias("burst_end"), F.col("n").alias("failed_count"))

@@ -116,6 +116,14 @@ class TableStore:
         self._commit([(name, "append", tag, path)])
         return True
 
+    def commit(self, entries: list[tuple[str, str, str | None, str, str | None]]) -> None:
+        """Publish ``(table, kind, tag, path, info)`` entries in one commit.
+
+        ``kind`` is ``replace`` or ``append``; mixing kinds lets a batch's
+        output and its new state become visible together.
+        """
+        self._commit(list(entries))
+
     def commit_batch(self, entries: list[tuple[str, str, str, str | None]]) -> None:
         """Commit written batches ``(table, tag, path, info)`` together.
 
