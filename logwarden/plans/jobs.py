@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from logwarden.functions.timebounds import to_day, to_instant, ts_lit
 from logwarden.operators import access as A
 from logwarden.operators import correlations as C
+from logwarden.operators import graphs as G
 from logwarden.operators import logins as L
+from logwarden.operators import models as M
 from logwarden.operators import permissions as P
 from logwarden.operators import quality as Q
 from logwarden.plans import backfill as B
@@ -614,3 +616,41 @@ def scheduled_detection_runs(spark: SparkSession, folder: str, first_as_of=None,
     h0, h1 = _default_hours(spark, first_as_of, last_as_of, 3)
     store = _store(spark, "scheduled_detection_runs", output)
     return S.scheduled_runs(_tables(spark, folder), store, h0, h1, _params(**params))
+
+
+# ---------------------------------------------------------------- graphs and models
+
+
+def shared_address_account_groups(spark: SparkSession, folder: str, as_of=None,
+                                  lookback_days=None, max_users_per_ip=None) -> DataFrame:
+    """Accounts linked through shared login addresses."""
+    t = _start(spark, as_of)
+    return G.shared_address_account_groups(_read(spark, folder, "auth_logs"), t, lookback_days,
+                                           max_users_per_ip)
+
+
+def grant_reach(spark: SparkSession, folder: str, as_of=None, lookback_days=None,
+                max_hops=None) -> DataFrame:
+    """Accounts each admin reaches through chains of grants."""
+    t = _start(spark, as_of)
+    return G.grant_reach(_read(spark, folder, "user_permissions_audit"), t, lookback_days,
+                         max_hops)
+
+
+def user_behavior_clusters(spark: SparkSession, folder: str, k=None) -> DataFrame:
+    """Clusters of accounts with similar login and access habits."""
+    prepare_session(spark)
+    return M.user_behavior_clusters(_read(spark, folder, "auth_logs"),
+                                    _read(spark, folder, "data_access_logs"), k)
+
+
+def volume_anomaly_model(spark: SparkSession, folder: str, threshold=None) -> DataFrame:
+    """Every user-day scored against the user's normal volume and mix."""
+    prepare_session(spark)
+    return M.volume_anomaly_model(_read(spark, folder, "data_access_logs"), threshold)
+
+
+def login_failure_forecast(spark: SparkSession, folder: str, history_days=None) -> DataFrame:
+    """Daily failure forecasts per account with unexpected days flagged."""
+    prepare_session(spark)
+    return M.login_failure_forecast(_read(spark, folder, "auth_logs"), history_days)
