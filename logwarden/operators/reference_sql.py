@@ -1,6 +1,7 @@
 """Plain-SQL statements of what several queries return, for cross-checks.
 
-Each ``<name>.sql`` file beside this module states one query's result in
+Each ``<name>.sql`` file beside a query's module (in ``operators``,
+``sources`` or ``plans``) states one query's result in
 standard SQL over the tables as views named like the tables (the dialect
 is DuckDB's: ``HUGEINT`` sums and ``//`` integer division, so rounding is
 exact). :func:`render` fills in the parameters, including values derived
@@ -17,7 +18,8 @@ from logwarden.functions.text import contains_pattern
 from logwarden.functions.timebounds import shift, to_instant, utc_midnight
 from logwarden.operators.permissions import HIGH_STEPS, LOW_STEPS, ROUTINE_STEPS
 
-_HERE = Path(__file__).parent
+_PACKAGE = Path(__file__).parent.parent
+_FOLDERS = [_PACKAGE / "operators", _PACKAGE / "sources", _PACKAGE / "plans"]
 
 
 def _quote(text: str) -> str:
@@ -30,12 +32,20 @@ def _stamp(instant) -> str:
 
 def names() -> list[str]:
     """Names of the available statements."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
+
+
+def _find(name: str) -> Path:
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path
+    raise FileNotFoundError(f"no statement named {name!r}")
 
 
 def render(name: str, as_of=None, **params) -> str:
     """The statement ``name`` with its parameters filled in."""
-    text = (_HERE / f"{name}.sql").read_text()
+    text = _find(name).read_text()
     values = dict(params)
     if as_of is not None:
         t = to_instant(as_of)

@@ -6,17 +6,12 @@ the environment variable ``TEST_DATA_DIR``.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import sys
 import tempfile
 import time
-from collections import Counter
-from decimal import Decimal
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -24,10 +19,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-TABLES = ["auth_logs", "data_access_logs", "user_permissions_audit", "users",
-          "ip_geolocation", "maintenance_windows", "allowlist"]
-
-
 def data_dir(name: str) -> str:
     root = os.environ["TEST_DATA_DIR"]
     return os.path.join(root, name)
@@ -57,52 +48,3 @@ def spark():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="logwarden-case-")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with each table of ``folder`` as a view of its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return ("ts", v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return ("f", round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}"))
-    if isinstance(v, Decimal):
-        return ("d", v.normalize() if v != 0 else Decimal(0))
-    if isinstance(v, bool):
-        return ("b", v)
-    if isinstance(v, int):
-        return ("d", Decimal(v).normalize() if v != 0 else Decimal(0))
-    return v
-
-
-def rows_of_spark(df):
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
-
-
-def rows_of_sql(con, sql):
-    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
-
-
-def assert_same_rows(df, con, sql):
-    """The DataFrame and the SQL give the same multiset of rows."""
-    got = rows_of_spark(df)
-    want = rows_of_sql(con, sql)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"missing sample {list(missing)[:3]}, extra sample {list(extra)[:3]}"
-    )

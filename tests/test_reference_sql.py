@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from conftest import data_dir
+from rowcompare import assert_same_rows, duck
 from logwarden.operators.reference_sql import render
 from logwarden.plans import jobs
 
@@ -59,6 +60,30 @@ CASES = {
                              dict(window_hours=72, threshold=3, follow_hours=24)),
     "user_activity_profile": ({}, dict(days=30)),
     "department_volume_rollup": ({}, dict(days=30)),
+    "load_auth_logs": ({}, {}),
+    "load_data_access_logs": ({}, {}),
+    "load_permission_audit": ({}, {}),
+    "load_users": ({}, {}),
+    "load_ip_geolocation": ({}, {}),
+    "load_all_tables": ({}, {}),
+    "dedupe_logs": ({}, {}),
+    "write_clustered_logs": ({}, {}),
+    "upsert_user_directory": ({}, {}),
+    "append_auth_logs": ({}, {}),
+    "grant_reach": ({}, dict(lookback_days=90, max_hops=10)),
+    "shared_address_account_groups": ({}, dict(lookback_days=30, max_users_per_ip=50)),
+    "failed_logins_backfill": ({"first_day": "2024-03-01", "last_day": "2024-03-31"},
+                               dict(first_day="2024-03-01", last_day="2024-03-31",
+                                    window_hours=24, threshold=5)),
+    "unusual_volume_backfill": ({"first_day": "2024-03-20", "last_day": "2024-03-31",
+                                 "baseline_days": 5, "multiplier": 3},
+                                dict(first_day="2024-03-20", last_day="2024-03-31",
+                                     baseline_days=5, multiplier=3)),
+    "merge_failed_login_findings": ({"first_as_of": "2024-03-20T00:00:00+00:00",
+                                     "last_as_of": "2024-03-30T12:00:00+00:00"},
+                                    dict(first_as_of="2024-03-20 00:00:00+00",
+                                         last_as_of="2024-03-30 12:00:00+00",
+                                         window_hours=24, threshold=5)),
 }
 
 ALLOWLISTED_USERS = (
