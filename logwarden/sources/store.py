@@ -209,7 +209,19 @@ class TableStore:
             if schema is None:
                 raise FileNotFoundError(f"table {name!r} has no committed version")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.option("mergeSchema", "false").parquet(*paths)
+        groups: dict[str | None, list[str]] = {}
+        for path in paths:
+            parent, last = path.rstrip("/").rsplit("/", 1)
+            groups.setdefault(parent if "=" in last else None, []).append(path)
+        parts = []
+        for parent, members in groups.items():
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(schema)
+            if parent is not None:
+                reader = reader.option("basePath", parent)
+            parts.append(reader.parquet(*members))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part, allowMissingColumns=True)
+        return out

@@ -317,3 +317,18 @@ def test_empty_inputs_give_empty_results_with_full_schema(spark):
     widths = [6, 8, 5, 6, 6]
     for df, width in zip(results, widths):
         assert df.count() == 0 and len(df.columns) == width
+
+
+def test_database_settings_placeholders_are_refused():
+    from logwarden.sources.database import check_settings
+
+    # Made-up connection settings for the test.
+    with pytest.raises(ValueError):
+        check_settings({"url": "jdbc:postgresql://<HOST>:5432/<DATABASE>", "table": "auth_logs"})
+    with pytest.raises(ValueError):
+        check_settings({"url": "jdbc:postgresql://db:5432/logs", "table": "auth_logs",
+                        "password": "<PASSWORD>"})
+    with pytest.raises(ValueError):
+        check_settings({"table": "auth_logs"})
+    ok = {"url": "jdbc:postgresql://db:5432/logs", "table": "auth_logs", "user": "reader"}
+    assert check_settings(ok) == ok
