@@ -45,9 +45,13 @@ def merge_close_intervals(pieces: DataFrame, keys: list[str], gap_micros: int,
     """Merge ``[start, end]`` pieces per key whenever the next starts < gap after.
 
     ``pieces`` has the key columns, ``start``, ``end`` (timestamps) and
-    ``n`` (a count). Merging is associative, so it runs in two passes:
-    first inside time buckets (spreading a hot key over many tasks), then
-    over the few merged intervals per key.
+    ``n`` (a count). Merging is associative, so with ``bucket_micros`` it
+    runs in two passes. The first merges inside time buckets (by start),
+    spreading a hot key over many tasks. A merged piece can then join
+    pieces of other buckets only if it is the last of its bucket or starts
+    less than a gap after the furthest end reached by earlier buckets;
+    every other piece is already final. Only those open pieces, about two
+    per bucket, go through the second, per-key pass.
     """
 
     def merge(df: DataFrame, part: list[str]) -> DataFrame:
@@ -63,8 +67,27 @@ def merge_close_intervals(pieces: DataFrame, keys: list[str], gap_micros: int,
                      F.sum("n").cast("bigint").alias("n"))
                 .drop("_group"))
 
-    if bucket_micros:
-        bucketed = pieces.withColumn("_bucket",
-                                     F.floor(F.unix_micros("start") / F.lit(bucket_micros)))
-        pieces = merge(bucketed, [*keys, "_bucket"]).drop("_bucket")
-    return merge(pieces, keys)
+    if not bucket_micros:
+        return merge(pieces, keys)
+    bucketed = pieces.withColumn("_bucket", F.floor(F.unix_micros("start") / F.lit(bucket_micros)))
+    local = merge(bucketed, [*keys, "_bucket"])
+    # Per key and bucket: the furthest end reached by all earlier buckets.
+    reach = (local.groupBy(*keys, "_bucket").agg(F.max("end").alias("_bucket_end"))
+             .withColumn("_reach", F.max("_bucket_end").over(
+                 Window.partitionBy(*keys).orderBy("_bucket")
+                 .rowsBetween(Window.unboundedPreceding, -1))))
+    # Null keys are a key of their own, so the join is null-safe.
+    on = [*keys, "_bucket"]
+    reach = reach.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(on)],
+                         "_bucket_end", "_reach")
+    cond = [F.col(k).eqNullSafe(F.col(f"_r{i}")) for i, k in enumerate(on)]
+    marked = local.alias("l").join(reach, cond, "inner").select(
+        *[F.col(f"l.{c}") for c in local.columns], "_bucket_end", "_reach")
+    is_last = F.col("end") == F.col("_bucket_end")
+    near = F.col("_reach").isNotNull() & (
+        F.unix_micros("start") - F.unix_micros("_reach") < F.lit(gap_micros))
+    open_piece = is_last | near
+    cols = [*keys, "start", "end", "n"]
+    final = marked.where(~open_piece).select(*cols)
+    rest = merge(marked.where(open_piece).select(*cols), keys)
+    return final.unionByName(rest)

@@ -484,8 +484,11 @@ def failed_login_bursts(auth: DataFrame, gap_minutes=30, min_failures=5) -> Data
     """Bursts of failures per (user, address) separated by quiet gaps.
 
     A burst is a maximal run of failures each less than ``gap_minutes``
-    after the previous one; bursts with at least ``min_failures`` rows are
-    kept. Rows are merged per day first, then across days.
+    after the previous one (rows at the same instant share a burst);
+    bursts with at least ``min_failures`` rows are kept. NULL users or
+    addresses form their own pairs. Rows are merged per hour first, so a
+    hot pair is sorted in many small pieces; only the pieces at hour edges
+    are merged again per pair.
     """
     from logwarden.functions.intervals import merge_close_intervals
 
@@ -494,7 +497,7 @@ def failed_login_bursts(auth: DataFrame, gap_minutes=30, min_failures=5) -> Data
     pieces = (auth.where((F.col("event_type") == LOGIN_FAILED) & F.col("ts").isNotNull())
               .select("user_id", "source_ip", F.col("ts").alias("start"), F.col("ts").alias("end"),
                       F.lit(1).cast("bigint").alias("n")))
-    bursts = merge_close_intervals(pieces, ["user_id", "source_ip"], gap, 24 * _MICROS_PER_HOUR)
+    bursts = merge_close_intervals(pieces, ["user_id", "source_ip"], gap, _MICROS_PER_HOUR)
     return bursts.where(F.col("n") >= n).select(
         "user_id", "source_ip", F.col("start").alias("burst_start"),
         F.col("end").alias("burst_end"), F.col("n").alias("failed_count"))

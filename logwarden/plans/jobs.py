@@ -248,6 +248,13 @@ def rolling_failed_counts(spark: SparkSession, folder: str, window_hours=None) -
     return L.rolling_failed_counts(_read(spark, folder, "auth_logs"), window_hours)
 
 
+def failed_login_bursts(spark: SparkSession, folder: str, gap_minutes=None,
+                        min_failures=None) -> DataFrame:
+    """Bursts of failed logins per user and address over the whole log."""
+    prepare_session(spark)
+    return L.failed_login_bursts(_read(spark, folder, "auth_logs"), gap_minutes, min_failures)
+
+
 def approx_distinct_users_per_ip(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct failing accounts per address."""
     prepare_session(spark)

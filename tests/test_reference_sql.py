@@ -40,6 +40,7 @@ CASES = {
     "unmapped_login_sources": ({}, {}),
     "hourly_auth_activity": ({}, {}),
     "rolling_failed_counts": ({}, dict(window_hours=24)),
+    "failed_login_bursts": ({}, dict(gap_minutes=30, min_failures=5)),
     "top_failed_users": ({}, dict(window_hours=24, k=20)),
     "failed_logins_by_country": ({}, dict(window_hours=24)),
     "dormant_account_logins": ({"quiet_days": 7}, dict(quiet_days=7)),
