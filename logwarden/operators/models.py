@@ -74,7 +74,10 @@ def user_behavior_clusters(auth: DataFrame, access: DataFrame, k=6, seed=7) -> D
     for its cluster (above the cluster's mean plus three deviations).
     """
     k = positive_int(k, 6, "k")
-    features = behaviour_features(auth, access)
+    # Scaling, fitting and scoring each read the features; writing them to
+    # the shared checkpoint folder once keeps the logs from being scanned
+    # three times.
+    features = behaviour_features(auth, access).checkpoint(eager=True)
     assembled = VectorAssembler(inputCols=BEHAVIOUR_FEATURES, outputCol="raw").transform(features)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     scaled = scaler.fit(assembled).transform(assembled)
@@ -87,11 +90,14 @@ def user_behavior_clusters(auth: DataFrame, access: DataFrame, k=6, seed=7) -> D
                      lambda acc, x: acc + x)
     out = scored.select("user_id", F.col("cluster").cast("int").alias("cluster"),
                         F.sqrt(sq).alias("distance"))
-    per = Window.partitionBy("cluster")
-    return out.withColumn(
-        "is_outlier",
-        F.col("distance") > F.avg("distance").over(per)
-        + 3 * F.coalesce(F.stddev_pop("distance").over(per), F.lit(0.0)))
+    # Per-cluster spread as a partial aggregate: at most k rows, so the
+    # broadcast is bounded by k, not by the number of accounts.
+    spread = out.groupBy("cluster").agg(
+        (F.avg("distance") + 3 * F.coalesce(F.stddev_pop("distance"), F.lit(0.0)))
+        .alias("_limit"))
+    return (out.join(F.broadcast(spread), "cluster")
+            .select("user_id", "cluster", "distance",
+                    (F.col("distance") > F.col("_limit")).alias("is_outlier")))
 
 
 def daily_usage(access: DataFrame) -> DataFrame:

@@ -8,15 +8,14 @@ target, action and object, where NULL equals nothing. So an escalation
 with a NULL object appears twice, and a plain change that differs from an
 escalation only in its details is dropped.
 
-The five-field match is a window over those fields (one shuffle, groups
-are exact repeats only), not a self anti-join.
+The five-field match is an anti join against the escalations' distinct
+five-field keys, reduced map-side first, so repeated copies of one change
+never gather in one task.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.params import param, positive_int
@@ -83,20 +82,14 @@ def steps_for(cls: Column) -> Column:
             .otherwise(F.lit(ROUTINE_STEPS)))
 
 
-def mark_matched(changes: DataFrame, admin_keyword="ADMIN") -> DataFrame:
-    """Adds ``has_keyword`` and ``matched``: an escalation equals the row on
-    the five fields (all non-NULL)."""
-    group = Window.partitionBy(*MATCH_FIELDS)
-    all_present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in MATCH_FIELDS])
-    return (
-        changes.withColumn("has_keyword", keyword_flag(admin_keyword))
-        .withColumn("matched", all_present & F.max("has_keyword").over(group))
-    )
+def tag_keyword(changes: DataFrame, admin_keyword="ADMIN") -> DataFrame:
+    """Adds ``has_keyword``: some text field contains the admin keyword."""
+    return changes.withColumn("has_keyword", keyword_flag(admin_keyword))
 
 
-def escalation_rows(marked: DataFrame, users: DataFrame) -> DataFrame:
+def escalation_rows(tagged: DataFrame, users: DataFrame) -> DataFrame:
     """Escalations joined to the target's level, with their class."""
-    esc = marked.where(F.col("has_keyword"))
+    esc = tagged.where(F.col("has_keyword"))
     levels = _levels(users)
     return (
         esc.join(levels, esc["target_user"] == levels["_uid"], "left")
@@ -104,16 +97,24 @@ def escalation_rows(marked: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def routine_rows(marked: DataFrame) -> DataFrame:
-    """Changes no escalation matches on the five fields."""
-    return marked.where(~F.col("matched")).withColumn("class", F.lit("ROUTINE"))
+def routine_rows(tagged: DataFrame) -> DataFrame:
+    """Changes no escalation matches on the five fields (all non-NULL).
+
+    The escalations' distinct five-field keys are reduced map-side before
+    their shuffle, so many repeated copies of one change cost one key; the
+    anti join then keeps every change without an equal key. NULL never
+    equals anything, so a change with a NULL field is always routine.
+    """
+    keys = (tagged.where(F.col("has_keyword"))
+            .select(*[F.col(c).alias(f"_m_{c}") for c in MATCH_FIELDS]).distinct())
+    cond = [F.col(c) == F.col(f"_m_{c}") for c in MATCH_FIELDS]
+    return tagged.join(keys, cond, "left_anti").withColumn("class", F.lit("ROUTINE"))
 
 
 def privilege_escalations(audit: DataFrame, users: DataFrame, as_of=None, lookback_days=14,
                           admin_keyword="ADMIN") -> DataFrame:
     """Only the LOW and HIGH rows, with the target's level."""
-    changes = recent_permission_changes(audit, as_of, lookback_days)
-    changes = changes.withColumn("has_keyword", keyword_flag(admin_keyword))
+    changes = tag_keyword(recent_permission_changes(audit, as_of, lookback_days), admin_keyword)
     return (
         escalation_rows(changes, users)
         .select("target_user", "action", "object", "admin_user", "ts",
@@ -125,18 +126,18 @@ def privilege_escalations(audit: DataFrame, users: DataFrame, as_of=None, lookba
 def routine_changes(audit: DataFrame, as_of=None, lookback_days=14,
                     admin_keyword="ADMIN") -> DataFrame:
     """The ROUTINE part of the permission-change detection."""
-    marked = mark_matched(recent_permission_changes(audit, as_of, lookback_days), admin_keyword)
-    return routine_rows(marked).select(
+    tagged = tag_keyword(recent_permission_changes(audit, as_of, lookback_days), admin_keyword)
+    return routine_rows(tagged).select(
         "target_user", "action", "object", "admin_user", "ts",
         F.lit(ROUTINE_STEPS).alias("recommended_investigation_steps"))
 
 
 def classified_changes(changes: DataFrame, users: DataFrame, admin_keyword="ADMIN") -> DataFrame:
     """Escalation and routine rows with a ``class`` column and audit fields."""
-    marked = mark_matched(changes, admin_keyword)
+    tagged = tag_keyword(changes, admin_keyword)
     cols = [*AUDIT_COLUMNS, "class"]
-    return escalation_rows(marked, users).select(*cols).unionByName(
-        routine_rows(marked).select(*cols))
+    return escalation_rows(tagged, users).select(*cols).unionByName(
+        routine_rows(tagged).select(*cols))
 
 
 def permission_changes(audit: DataFrame, users: DataFrame, as_of=None, lookback_days=14,
