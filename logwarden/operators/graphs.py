@@ -40,7 +40,11 @@ def shared_address_account_groups(auth: DataFrame, as_of=None, lookback_days=30,
     link nobody. Labels start as the user id and each round every address
     takes the least label of its users and every user the least label of
     its addresses, until no label changes; the final label is the least
-    user id of the component.
+    user id of the component. A label is always an account of the same
+    component, so each round also lets every account take its label's own
+    label (pointer jumping): long chains of accounts then settle in a
+    number of rounds that grows with the logarithm of their length, not
+    with the length itself.
     """
     limit = positive_int(max_users_per_ip, 50, "max_users_per_ip")
     edges = _cut(address_edges(auth, as_of, lookback_days))
@@ -53,11 +57,16 @@ def shared_address_account_groups(auth: DataFrame, as_of=None, lookback_days=30,
                     .groupBy("source_ip").agg(F.min("label").alias("ip_label")))
         offered = (links.join(ip_label, "source_ip")
                    .groupBy("user_id").agg(F.min("ip_label").alias("offer")))
-        updated = _cut(
+        proposed = (
             labels.join(offered, "user_id", "left")
-            .select("user_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_moved"))
+            .select("user_id", "label", F.least("label", F.coalesce("offer", "label"))
+                    .alias("_next"))
         )
+        parent = proposed.select(F.col("user_id").alias("_p"), F.col("_next").alias("_jump"))
+        jumped = proposed.join(parent, proposed["_next"] == parent["_p"], "left")
+        best = F.least("_next", F.coalesce("_jump", "_next"))
+        updated = _cut(jumped.select("user_id", best.alias("label"),
+                                     (best < F.col("label")).alias("_moved")))
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:
