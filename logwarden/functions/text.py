@@ -42,3 +42,8 @@ def any_contains(cols: list[str], keyword: str) -> Column:
     pattern = contains_pattern(keyword)
     hits = [F.coalesce(F.col(c).ilike(pattern), F.lit(False)) for c in cols]
     return reduce(lambda a, b: a | b, hits)
+
+
+def normalized_action(action) -> Column:
+    """Upper case, runs of spaces made single, ends trimmed."""
+    return F.trim(F.regexp_replace(F.upper(action), " +", " "))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.params import positive_int
+from logwarden.functions.text import normalized_action
 from logwarden.functions.timebounds import shift, since, to_instant
 from logwarden.operators.logins import successes
 
@@ -76,11 +77,6 @@ def shared_address_account_groups(auth: DataFrame, as_of=None, lookback_days=30,
                                               "group_size")
 
 
-def normalized_action(action) -> F.Column:
-    """Upper case, runs of spaces made single, ends trimmed."""
-    return F.trim(F.regexp_replace(F.upper(action), " +", " "))
-
-
 def grant_edges(audit: DataFrame, as_of=None, lookback_days=90) -> DataFrame:
     """Distinct admin -> target pairs of recent grants (no self links)."""
     days = positive_int(lookback_days, 90, "lookback_days")

@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.functions.intervals import interval_join
 from logwarden.functions.params import param, positive_int
-from logwarden.functions.text import any_contains
+from logwarden.functions.text import any_contains, normalized_action
 from logwarden.functions.timebounds import shift, since, to_instant
 
 # Follow-up sentence for each class of change.
@@ -186,3 +187,71 @@ def unknown_target_changes(audit: DataFrame, users: DataFrame, as_of=None,
     changes = recent_permission_changes(audit, as_of, lookback_days)
     ids = users.select(F.col("user_id").alias("_uid"))
     return changes.join(ids, changes["target_user"] == ids["_uid"], "left_anti")
+
+
+# Actions that give and take back the same kind of access, after
+# normalisation (upper case, single spaces, trimmed): kind, giving action,
+# taking action.
+ACCESS_PAIRS = [
+    ("role", "GRANT ROLE", "REVOKE ROLE"),
+    ("admin option", "GRANT ADMIN OPTION", "REVOKE ADMIN OPTION"),
+    ("group", "ADD TO GROUP", "REMOVE FROM GROUP"),
+]
+
+
+def _access_changes(audit: DataFrame, giving: bool) -> DataFrame:
+    act = normalized_action(F.col("action"))
+    kind = None
+    for name, give, take in ACCESS_PAIRS:
+        hit = act == F.lit(give if giving else take)
+        kind = F.when(hit, F.lit(name)) if kind is None else kind.when(hit, F.lit(name))
+    return (audit.where(F.col("ts").isNotNull() & F.col("target_user").isNotNull()
+                        & F.col("object").isNotNull())
+            .select("ts", "admin_user", "target_user", "object", kind.alias("kind"))
+            .where(F.col("kind").isNotNull()))
+
+
+def short_lived_grants(audit: DataFrame, as_of=None, lookback_days=30,
+                       max_hours=24) -> DataFrame:
+    """Grants taken back soon after: access given and revoked within hours.
+
+    A grant (a role, an admin option or a group membership, given to a
+    target on an object) since ``as_of - lookback_days`` is paired with the
+    earliest later revoke of the same kind, target and object less than
+    ``max_hours`` after it (ties: least revoking admin). Repeated grant
+    rows are one grant. Access held only briefly can hide its use, and a
+    grant its own admin takes back is the classic cover-up, so
+    ``same_admin`` marks it. The pairing is an interval join on the
+    target, object and a time bucket as wide as ``max_hours``, so a hot
+    target is spread over many tasks; the earliest revoke per grant is a
+    partial aggregate.
+    """
+    t = to_instant(as_of)
+    days = positive_int(lookback_days, 30, "lookback_days")
+    hours = positive_int(max_hours, 24, "max_hours")
+    if hours == 0:
+        raise ValueError("max_hours must be positive")
+    grants = (_access_changes(audit, giving=True).where(since("ts", shift(t, days=-days)))
+              .select(F.col("ts").alias("grant_ts"), F.col("admin_user").alias("grant_admin"),
+                      F.col("target_user").alias("g_target"), F.col("object").alias("g_object"),
+                      F.col("kind").alias("g_kind"))
+              .distinct())
+    revokes = _access_changes(audit, giving=False).select(
+        F.col("ts").alias("revoke_ts"), F.col("admin_user").alias("revoke_admin"),
+        F.col("target_user").alias("r_target"), F.col("object").alias("r_object"),
+        F.col("kind").alias("r_kind"))
+    pairs = interval_join(revokes, grants,
+                          [("r_target", "g_target"), ("r_object", "g_object"),
+                           ("r_kind", "g_kind")],
+                          "revoke_ts", "grant_ts", hours * 3_600_000_000)
+    first = (pairs.where(F.col("revoke_ts") > F.col("grant_ts"))
+             .groupBy("g_target", "g_object", "g_kind", "grant_ts", "grant_admin")
+             .agg(F.min(F.struct("revoke_ts", "revoke_admin")).alias("_r")))
+    held = F.floor((F.unix_micros("_r.revoke_ts") - F.unix_micros("grant_ts")) / F.lit(1_000_000))
+    return first.select(
+        F.col("g_target").alias("target_user"), F.col("g_object").alias("object"),
+        F.col("g_kind").alias("kind"), "grant_ts", "grant_admin",
+        F.col("_r.revoke_ts").alias("revoke_ts"), F.col("_r.revoke_admin").alias("revoke_admin"),
+        held.cast("bigint").alias("held_seconds"),
+        F.coalesce(F.col("grant_admin") == F.col("_r.revoke_admin"), F.lit(False))
+        .alias("same_admin"))

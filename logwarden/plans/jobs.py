@@ -195,6 +195,14 @@ def routine_changes(spark: SparkSession, folder: str, as_of=None, lookback_days=
                              lookback_days, admin_keyword)
 
 
+def short_lived_grants(spark: SparkSession, folder: str, as_of=None, lookback_days=None,
+                       max_hours=None) -> DataFrame:
+    """Recent grants revoked again within hours, with who did each."""
+    t = _start(spark, as_of)
+    return P.short_lived_grants(_read(spark, folder, "user_permissions_audit"), t,
+                                lookback_days, max_hours)
+
+
 def permission_changes_enriched(spark: SparkSession, folder: str, as_of=None,
                                 lookback_days=None, admin_keyword=None) -> DataFrame:
     """Permission-change rows with admin and target directory attributes."""

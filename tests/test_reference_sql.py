@@ -34,6 +34,8 @@ CASES = {
     "recent_permission_changes": ({}, dict(lookback_days=14)),
     "tag_privileged_changes": ({}, dict(lookback_days=14, admin_keyword="ADMIN")),
     "unknown_target_changes": ({}, dict(lookback_days=14)),
+    "short_lived_grants": ({"lookback_days": 120, "max_hours": 72},
+                           dict(lookback_days=120, max_hours=72)),
     "permission_changes_enriched": ({}, dict(lookback_days=14, admin_keyword="ADMIN")),
     "password_spray_sources": ({"min_users": 3}, dict(window_hours=24, min_users=3)),
     "success_after_failures": ({}, dict(window_hours=24, threshold=5)),
