@@ -309,3 +309,38 @@ def new_sensitive_resources(access: DataFrame, as_of=None, lookback_days=90) ->
         F.col("h.history_count").isNull().alias("is_new_resource"),
         F.coalesce(F.col("h.history_count"), F.lit(0)).cast("bigint").alias("history_count"),
     )
+
+
+def sensitivity_tag_conflicts(access: DataFrame) -> DataFrame:
+    """Resources whose accesses carry conflicting sensitivity tags.
+
+    Detections of sensitive access trust each row's ``is_sensitive``; an
+    access of a sensitive resource tagged plain (or untagged) escapes them.
+    Per resource over the whole log: accesses tagged sensitive, plain and
+    untagged (NULL), the latest instant of each non-NULL tag, the usual tag
+    (the majority of non-NULL tags, ties counting as sensitive, the safe
+    side) and how many accesses differ from it (untagged ones included).
+    Only resources with at least two of the three tag states are kept.
+    Every figure is a count or maximum, combined map-side, so a hot
+    resource costs one partial row per task.
+    """
+    flag = F.col("is_sensitive")
+    per = (
+        access.where(F.col("resource").isNotNull())
+        .groupBy("resource")
+        .agg(F.count(F.lit(1)).alias("accesses"),
+             F.count(F.when(flag, 1)).alias("sensitive_accesses"),
+             F.count(F.when(~flag, 1)).alias("plain_accesses"),
+             F.count(F.when(flag.isNull(), 1)).alias("untagged_accesses"),
+             F.max(F.when(flag, F.col("ts"))).alias("last_sensitive_ts"),
+             F.max(F.when(~flag, F.col("ts"))).alias("last_plain_ts"))
+    )
+    usual = F.col("sensitive_accesses") >= F.col("plain_accesses")
+    states = sum((F.col(c) > 0).cast("int")
+                 for c in ("sensitive_accesses", "plain_accesses", "untagged_accesses"))
+    agreeing = F.when(usual, F.col("sensitive_accesses")).otherwise(F.col("plain_accesses"))
+    return per.where(states >= 2).select(
+        "resource", "accesses", "sensitive_accesses", "plain_accesses", "untagged_accesses",
+        usual.alias("usual_sensitive"),
+        (F.col("accesses") - agreeing).alias("disagreeing_accesses"),
+        "last_sensitive_ts", "last_plain_ts")

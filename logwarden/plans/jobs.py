@@ -321,6 +321,12 @@ def daily_volume_quantiles(spark: SparkSession, folder: str, as_of=None,
     return A.daily_volume_quantiles(_read(spark, folder, "data_access_logs"), t, baseline_days)
 
 
+def sensitivity_tag_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Resources whose accesses disagree on the sensitivity tag."""
+    prepare_session(spark)
+    return A.sensitivity_tag_conflicts(_read(spark, folder, "data_access_logs"))
+
+
 def new_sensitive_resources(spark: SparkSession, folder: str, as_of=None,
                             lookback_days=None) -> DataFrame:
     """Recent sensitive accesses marked first access to the resource."""

@@ -137,6 +137,28 @@ def test_same_city_name_in_two_regions_takes_the_largest_count(spark):
     assert sorted(got) == [("3.3.3.3", False, False, 2), ("3.3.3.3", False, False, 2)]
 
 
+def test_sensitivity_tag_conflicts(spark):
+    def row(resource, flag, hours):
+        return (at(hours=hours), "u", resource, "READ", 1, flag)
+
+    rows = [row("tie", True, 1), row("tie", False, 2),
+            row("mostly_plain", False, 1), row("mostly_plain", False, 2),
+            row("mostly_plain", True, 3), row("mostly_plain", None, 4),
+            row("plain_and_untagged", False, 1), row("plain_and_untagged", None, 2),
+            row("clean", True, 1), row("clean", True, 2),
+            row("untagged_only", None, 1), row(None, True, 1), row(None, False, 1)]
+    out = {r.resource: r for r in A.sensitivity_tag_conflicts(access(spark, rows)).collect()}
+    assert sorted(out) == ["mostly_plain", "plain_and_untagged", "tie"]
+    assert out["tie"].usual_sensitive and out["tie"].disagreeing_accesses == 1
+    m = out["mostly_plain"]
+    assert (m.accesses, m.sensitive_accesses, m.plain_accesses, m.untagged_accesses) == (4, 1, 2, 1)
+    assert not m.usual_sensitive and m.disagreeing_accesses == 2
+    assert m.last_sensitive_ts == at(hours=3).replace(tzinfo=None)
+    assert m.last_plain_ts == at(hours=1).replace(tzinfo=None)
+    p = out["plain_and_untagged"]
+    assert not p.usual_sensitive and p.disagreeing_accesses == 1 and p.last_sensitive_ts is None
+
+
 # ---------------------------------------------------------------- volume
 
 

@@ -50,6 +50,7 @@ CASES = {
     "top_exported_resources": ({}, dict(k=50)),
     "daily_volume_zscores": ({}, {}),
     "new_sensitive_resources": ({}, dict(lookback_days=90)),
+    "sensitivity_tag_conflicts": ({}, {}),
     "null_violations": ({}, {}),
     "check_violations": ({}, {}),
     "key_violations": ({}, {}),
