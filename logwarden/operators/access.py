@@ -344,3 +344,54 @@ def sensitivity_tag_conflicts(access: DataFrame) -> DataFrame:
         usual.alias("usual_sensitive"),
         (F.col("accesses") - agreeing).alias("disagreeing_accesses"),
         "last_sensitive_ts", "last_plain_ts")
+
+
+def unusual_resource_breadth(access: DataFrame, as_of=None, baseline_days=30, multiplier=5,
+                             min_resources=10) -> DataFrame:
+    """Accounts touching far more distinct resources today than on usual days.
+
+    Crawling a share or enumerating records shows as breadth, not bytes.
+    For each account with accesses in the UTC day of ``as_of``: the distinct
+    resources touched that day ``c``; over the baseline
+    ``[as_of - baseline_days, midnight)``, the active days ``n`` and the sum
+    ``t`` of each day's distinct resources, with the mean ``t / n`` rounded
+    half away from zero to 2 places; and how many of today's resources the
+    account never touched in the baseline. ``is_unusual`` holds when
+    ``c >= min_resources`` and either there is no baseline or
+    ``c > (t / n) * multiplier``, compared exactly. Repeated accesses count
+    once per resource and day, so the work is bounded by distinct
+    (account, resource, day) triples, reduced map-side.
+    """
+    require_utc_session(access)
+    lo, midnight, end = _volume_bounds(as_of, baseline_days)
+    m = param(multiplier, 5)
+    least = positive_int(min_resources, 10, "min_resources")
+    today = midnight.date()
+    ts = F.col("ts")
+    in_baseline = (ts >= ts_lit(lo)) & (ts < ts_lit(midnight))
+    in_today = (ts >= ts_lit(midnight)) & (ts < ts_lit(end))
+    touched = (
+        access.where((ts >= ts_lit(min(lo, midnight))) & (ts < ts_lit(end))
+                     & (in_baseline | in_today)
+                     & F.col("user_id").isNotNull() & F.col("resource").isNotNull())
+        .select("user_id", "resource", utc_date("ts").alias("day"))
+        .distinct()
+    )
+    is_today = F.col("day") == F.lit(today)
+    per_resource = touched.groupBy("user_id", "resource").agg(
+        F.count(F.when(~is_today, 1)).alias("base_days"),
+        F.max(is_today.cast("int")).alias("today"))
+    breadth = per_resource.groupBy("user_id").agg(
+        F.sum("base_days").alias("t"),
+        F.count(F.when(F.col("today") == 1, 1)).alias("c"),
+        F.count(F.when((F.col("today") == 1) & (F.col("base_days") == 0), 1)).alias("unseen"))
+    active = (touched.where(~is_today).select("user_id", "day").distinct()
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
+    joined = breadth.where(F.col("c") > 0).join(active, "user_id", "left")
+    n, t, c = F.col("n"), F.col("t"), F.col("c")
+    return joined.select(
+        "user_id", c.alias("today_resources"),
+        F.coalesce(n, F.lit(0)).cast("bigint").alias("baseline_days"),
+        round_half_away_div(t, n, 2).alias("baseline_avg_daily_resources"),
+        F.col("unseen").alias("unseen_resources"),
+        ((c >= F.lit(least)) & (n.isNull() | exceeds_multiple(c, t, n, m))).alias("is_unusual"))

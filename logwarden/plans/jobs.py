@@ -321,6 +321,14 @@ def daily_volume_quantiles(spark: SparkSession, folder: str, as_of=None,
     return A.daily_volume_quantiles(_read(spark, folder, "data_access_logs"), t, baseline_days)
 
 
+def unusual_resource_breadth(spark: SparkSession, folder: str, as_of=None, baseline_days=None,
+                             multiplier=None, min_resources=None) -> DataFrame:
+    """Accounts touching far more distinct resources today than usual."""
+    t = _start(spark, as_of)
+    return A.unusual_resource_breadth(_read(spark, folder, "data_access_logs"), t,
+                                      baseline_days, multiplier, min_resources)
+
+
 def sensitivity_tag_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Resources whose accesses disagree on the sensitivity tag."""
     prepare_session(spark)

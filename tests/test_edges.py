@@ -159,6 +159,41 @@ def test_sensitivity_tag_conflicts(spark):
     assert not p.usual_sensitive and p.disagreeing_accesses == 1 and p.last_sensitive_ts is None
 
 
+def test_resource_breadth_counts_distinct_resources_per_day(spark):
+    def row(user, resource, when):
+        return (when, user, resource, "READ", 1, False)
+
+    today = [T - dt.timedelta(hours=h) for h in range(1, 4)]
+    rows = []
+    # "wide": 1 and 2 distinct resources on two baseline days (mean 1.5),
+    # then 5 today, two repeated; 5 > 1.5 * 3 and 3 of them are new.
+    rows += [row("wide", "r1", at(days=3)), row("wide", "r1", at(days=3, hours=1)),
+             row("wide", "r1", at(days=2)), row("wide", "r2", at(days=2))]
+    rows += [row("wide", r, today[i % 3]) for i, r in enumerate(["r1", "r2", "r3", "r4", "r5"])]
+    rows += [row("wide", "r5", today[0]), row("wide", "r3", today[2])]
+    # "edge": mean 2 (two days of 2), 6 today is exactly 3 times: not unusual.
+    rows += [row("edge", f"e{i}", at(days=d)) for d in (2, 3) for i in range(2)]
+    rows += [row("edge", f"e{i}", today[0]) for i in range(6)]
+    # "new": no baseline, 3 today, not below the floor of 3.
+    rows += [row("new", f"n{i}", today[1]) for i in range(3)]
+    # "few": no baseline and only 2 today, below the floor.
+    rows += [row("few", f"f{i}", today[1]) for i in range(2)]
+    # "idle": baseline only, no row today; NULL users never count.
+    rows += [row("idle", "x", at(days=2)), row(None, "y", today[0])]
+    out = {r.user_id: r for r in A.unusual_resource_breadth(
+        access(spark, rows), T, baseline_days=30, multiplier=3, min_resources=3).collect()}
+    assert sorted(out) == ["edge", "few", "new", "wide"]
+    w = out["wide"]
+    assert (w.today_resources, w.baseline_days, w.unseen_resources) == (5, 2, 3)
+    assert w.baseline_avg_daily_resources == Decimal("1.50") and w.is_unusual
+    e = out["edge"]
+    assert (e.today_resources, e.baseline_avg_daily_resources, e.is_unusual) == (
+        6, Decimal("2.00"), False)
+    assert out["new"].is_unusual and out["new"].baseline_avg_daily_resources is None
+    assert out["new"].baseline_days == 0 and out["new"].unseen_resources == 3
+    assert not out["few"].is_unusual
+
+
 # ---------------------------------------------------------------- volume
 
 

@@ -27,7 +27,7 @@ BATCH_JOBS = [
     "approx_distinct_users_per_ip", "top_failed_users", "country_hops",
     "dormant_account_logins", "failed_logins_by_country", "top_exported_resources",
     "daily_volume_zscores", "daily_volume_quantiles", "new_sensitive_resources",
-    "sensitivity_tag_conflicts",
+    "sensitivity_tag_conflicts", "unusual_resource_breadth",
     "null_violations", "check_violations", "key_violations", "failed_logins_allowlisted",
     "unusual_volume_allowlisted", "expired_allowlist_activity",
     "off_hours_outside_maintenance", "escalations_outside_maintenance",

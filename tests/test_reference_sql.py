@@ -51,6 +51,8 @@ CASES = {
     "daily_volume_zscores": ({}, {}),
     "new_sensitive_resources": ({}, dict(lookback_days=90)),
     "sensitivity_tag_conflicts": ({}, {}),
+    "unusual_resource_breadth": ({"baseline_days": 10, "multiplier": "1.5", "min_resources": 2},
+                                 dict(baseline_days=10, multiplier="1.5", min_resources=2)),
     "null_violations": ({}, {}),
     "check_violations": ({}, {}),
     "key_violations": ({}, {}),
