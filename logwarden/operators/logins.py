@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.params import param, positive_int
 from logwarden.functions.timebounds import (
+    check_zone,
+    local_wall_clock,
     require_utc_session,
     shift,
     since,
@@ -501,3 +503,42 @@ def failed_login_bursts(auth: DataFrame, gap_minutes=30, min_failures=5) -> Data
     return bursts.where(F.col("n") >= n).select(
         "user_id", "source_ip", F.col("start").alias("burst_start"),
         F.col("end").alias("burst_end"), F.col("n").alias("failed_count"))
+
+
+def unusual_off_hours_logins(auth: DataFrame, as_of=None, lookback_days=90, start_hour=8,
+                             end_hour=18, timezone="UTC", max_share_pct=5) -> DataFrame:
+    """Recent off-hours logins by accounts that rarely log in off hours.
+
+    Each success of the last 7 days (no upper bound) whose local hour in
+    ``timezone`` lies outside ``[start_hour, end_hour)`` comes with the
+    account's successes in the history ``[as_of - lookback_days,
+    as_of - 7 days)`` and how many of those were off hours too.
+    ``is_unusual`` holds when the account has no history or its off-hours
+    share is below ``max_share_pct`` percent (compared exactly, in
+    integers). The history is one partial aggregate per account, so a
+    service account's many logins cost one row per task.
+    """
+    t = to_instant(as_of)
+    days = positive_int(lookback_days, 90, "lookback_days")
+    zone = check_zone(param(timezone, "UTC"))
+    lo = int(param(start_hour, 8))
+    hi = int(param(end_hour, 18))
+    pct = positive_int(max_share_pct, 5, "max_share_pct")
+    hour = F.hour(local_wall_clock("ts", zone)).cast("int")
+    off = (hour < F.lit(lo)) | (hour >= F.lit(hi))
+    ok = successes(auth).where(F.col("user_id").isNotNull())
+    recent = (ok.where(since("ts", shift(t, days=-7)))
+              .select("user_id", "ts", "source_ip", hour.alias("local_hour"), off.alias("_off"))
+              .where(F.col("_off")).drop("_off"))
+    history = (ok.where(within("ts", shift(t, days=-days), shift(t, days=-7)))
+               .groupBy("user_id")
+               .agg(F.count(F.lit(1)).alias("history_logins"),
+                    F.count(F.when(off, 1)).alias("history_off_hours_logins")))
+    joined = recent.join(history, "user_id", "left")
+    total = F.coalesce(F.col("history_logins"), F.lit(0))
+    offs = F.coalesce(F.col("history_off_hours_logins"), F.lit(0))
+    return joined.select(
+        "user_id", "ts", "source_ip", "local_hour",
+        total.cast("bigint").alias("history_logins"),
+        offs.cast("bigint").alias("history_off_hours_logins"),
+        ((total == 0) | (offs * F.lit(100) < F.lit(pct) * total)).alias("is_unusual"))

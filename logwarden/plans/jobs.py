@@ -263,6 +263,15 @@ def failed_login_bursts(spark: SparkSession, folder: str, gap_minutes=None,
     return L.failed_login_bursts(_read(spark, folder, "auth_logs"), gap_minutes, min_failures)
 
 
+def unusual_off_hours_logins(spark: SparkSession, folder: str, as_of=None, lookback_days=None,
+                             start_hour=None, end_hour=None, timezone=None,
+                             max_share_pct=None) -> DataFrame:
+    """Recent off-hours logins by accounts that rarely log in off hours."""
+    t = _start(spark, as_of)
+    return L.unusual_off_hours_logins(_read(spark, folder, "auth_logs"), t, lookback_days,
+                                      start_hour, end_hour, timezone, max_share_pct)
+
+
 def approx_distinct_users_per_ip(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct failing accounts per address."""
     prepare_session(spark)

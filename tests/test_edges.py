@@ -194,6 +194,35 @@ def test_resource_breadth_counts_distinct_resources_per_day(spark):
     assert not out["few"].is_unusual
 
 
+def test_unusual_off_hours_logins(spark):
+    def ok(user, when, ip="10.1.1.1"):
+        return (when, user, ip, "LOGIN_SUCCESS")
+
+    night = T.replace(hour=2) - dt.timedelta(days=1)
+    rows = [ok("fresh", night)]
+    # "steady": 20 history logins, one at night (5%): exactly the limit, not unusual.
+    rows += [ok("steady", T.replace(hour=10) - dt.timedelta(days=10 + i)) for i in range(19)]
+    rows += [ok("steady", T.replace(hour=3) - dt.timedelta(days=40)), ok("steady", night)]
+    # "rare": 21 history logins, one at night (under 5%): unusual.
+    rows += [ok("rare", T.replace(hour=10) - dt.timedelta(days=10 + i)) for i in range(20)]
+    rows += [ok("rare", T.replace(hour=3) - dt.timedelta(days=40)), ok("rare", night)]
+    # Business-hour logins, failures and NULL users are never listed.
+    rows += [ok("fresh", T.replace(hour=9)), ok(None, night),
+             (night, "fresh", "10.1.1.1", "LOGIN_FAILED")]
+    out = {(r.user_id, r.local_hour): r for r in L.unusual_off_hours_logins(
+        auth(spark, rows), T, 90, 8, 18, "UTC", 5).collect()}
+    assert sorted(out) == [("fresh", 2), ("rare", 2), ("steady", 2)]
+    assert out[("fresh", 2)].is_unusual and out[("fresh", 2)].history_logins == 0
+    assert not out[("steady", 2)].is_unusual
+    assert (out[("steady", 2)].history_logins, out[("steady", 2)].history_off_hours_logins) == (
+        20, 1)
+    assert out[("rare", 2)].is_unusual
+    # In New York the 02:00 UTC login is at 22:00 local; 09:00 UTC is 05:00 local.
+    ny = {(r.user_id, r.local_hour) for r in L.unusual_off_hours_logins(
+        auth(spark, rows), T, 90, 8, 18, "America/New_York", 5).collect()}
+    assert ("fresh", 22) in ny and ("fresh", 5) in ny
+
+
 # ---------------------------------------------------------------- volume
 
 

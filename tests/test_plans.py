@@ -23,7 +23,7 @@ BATCH_JOBS = [
     "unknown_target_changes", "short_lived_grants", "password_spray_sources",
     "success_after_failures",
     "unmapped_login_sources", "hourly_auth_activity", "rolling_failed_counts",
-    "failed_login_bursts",
+    "failed_login_bursts", "unusual_off_hours_logins",
     "approx_distinct_users_per_ip", "top_failed_users", "country_hops",
     "dormant_account_logins", "failed_logins_by_country", "top_exported_resources",
     "daily_volume_zscores", "daily_volume_quantiles", "new_sensitive_resources",

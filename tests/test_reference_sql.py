@@ -43,6 +43,9 @@ CASES = {
     "hourly_auth_activity": ({}, {}),
     "rolling_failed_counts": ({}, dict(window_hours=24)),
     "failed_login_bursts": ({}, dict(gap_minutes=30, min_failures=5)),
+    "unusual_off_hours_logins": ({"timezone": "America/New_York", "max_share_pct": 20},
+                                 dict(lookback_days=90, start_hour=8, end_hour=18,
+                                      timezone="America/New_York", max_share_pct=20)),
     "top_failed_users": ({}, dict(window_hours=24, k=20)),
     "failed_logins_by_country": ({}, dict(window_hours=24)),
     "dormant_account_logins": ({"quiet_days": 7}, dict(quiet_days=7)),
