@@ -59,6 +59,22 @@ def unusual_volume_allowlisted(access: DataFrame, allowlist: DataFrame, as_of=No
     return A.sort_volume(scored.join(users, scored["user_id"] == users["_allowed"], "left_anti"))
 
 
+def off_hours_access_allowlisted(access: DataFrame, allowlist: DataFrame, as_of=None,
+                                 start_hour=8, end_hour=18, timezone="UTC") -> DataFrame:
+    """Off-hours access rows minus those whose user or resource is allowlisted.
+
+    Resource entries cover exact resource paths, such as a backup share a
+    scheduled job reads at night.
+    """
+    t = to_instant(as_of)
+    rows = A.off_hours_access(access, t, start_hour, end_hour, timezone, sort=False)
+    users = active_allowlist(allowlist, t, "user")
+    resources = active_allowlist(allowlist, t, "resource")
+    kept = (rows.join(users, rows["user_id"] == users["_allowed"], "left_anti")
+            .join(resources, rows["resource"] == resources["_allowed"], "left_anti"))
+    return kept.orderBy(F.desc("ts"))
+
+
 def expired_allowlist_activity(allowlist: DataFrame, auth: DataFrame, access: DataFrame,
                                as_of=None) -> DataFrame:
     """Activity an entry would have hidden, outside the entry's active period.

@@ -394,6 +394,15 @@ def unusual_volume_allowlisted(spark: SparkSession, folder: str, as_of=None,
                                         multiplier)
 
 
+def off_hours_access_allowlisted(spark: SparkSession, folder: str, as_of=None, start_hour=None,
+                                 end_hour=None, timezone=None) -> DataFrame:
+    """Off-hours access rows without allowlisted users or resources."""
+    t = _start(spark, as_of)
+    return C.off_hours_access_allowlisted(_read(spark, folder, "data_access_logs"),
+                                          _read(spark, folder, "allowlist"), t,
+                                          start_hour, end_hour, timezone)
+
+
 def expired_allowlist_activity(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Activity outside its allowlist entry's active period."""
     t = _start(spark, as_of)

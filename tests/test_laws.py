@@ -62,6 +62,13 @@ def test_allowlisted_is_subset(tables):
     assert not (kept - full) and sum(kept.values()) < sum(full.values())
 
 
+def test_off_hours_allowlisted_is_subset(tables):
+    access, allow = tables["data_access_logs"], tables["allowlist"]
+    full = bag(A.off_hours_access(access, AS_OF))
+    kept = bag(C.off_hours_access_allowlisted(access, allow, AS_OF))
+    assert not (kept - full) and sum(kept.values()) < sum(full.values())
+
+
 def test_escalations_are_the_non_routine_rows(tables):
     audit, users = tables["user_permissions_audit"], tables["users"]
     pc = P.permission_changes(audit, users, AS_OF).where(

@@ -30,6 +30,7 @@ BATCH_JOBS = [
     "sensitivity_tag_conflicts", "unusual_resource_breadth",
     "null_violations", "check_violations", "key_violations", "failed_logins_allowlisted",
     "unusual_volume_allowlisted", "expired_allowlist_activity",
+    "off_hours_access_allowlisted",
     "off_hours_outside_maintenance", "escalations_outside_maintenance",
     "escalation_then_sensitive_access", "failures_then_export", "user_activity_profile",
     "department_volume_rollup", "user_risk_summary", "volume_anomaly_model",

@@ -61,6 +61,7 @@ CASES = {
     "key_violations": ({}, {}),
     "failed_logins_allowlisted": ({}, dict(window_hours=24, threshold=5)),
     "expired_allowlist_activity": ({}, {}),
+    "off_hours_access_allowlisted": ({}, dict(start_hour=8, end_hour=18, timezone="UTC")),
     "off_hours_outside_maintenance": ({}, dict(start_hour=8, end_hour=18, timezone="UTC")),
     "escalations_outside_maintenance": ({}, dict(lookback_days=14, admin_keyword="ADMIN")),
     "escalation_then_sensitive_access": ({}, dict(lookback_days=14, admin_keyword="ADMIN",
