@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from logwarden.functions.intervals import interval_join
 from logwarden.functions.params import param, positive_int
 from logwarden.functions.text import any_contains, normalized_action
-from logwarden.functions.timebounds import shift, since, to_instant
+from logwarden.functions.timebounds import shift, since, to_instant, within
 
 # Follow-up sentence for each class of change.
 LOW_STEPS = ("Confirm business justification, validate approval chain, "
@@ -189,6 +189,40 @@ def unknown_target_changes(audit: DataFrame, users: DataFrame, as_of=None,
     return changes.join(ids, changes["target_user"] == ids["_uid"], "left_anti")
 
 
+def first_time_admin_changes(audit: DataFrame, users: DataFrame, as_of=None, lookback_days=14,
+                             history_days=180) -> DataFrame:
+    """Recent permission changes by admins with no change in the history before.
+
+    A change is recent with ``ts >= as_of - lookback_days``; its admin is
+    new when no change of that admin lies in ``[as_of - history_days,
+    as_of - lookback_days)``. A new admin account, or a dormant one
+    suddenly changing permissions, is a common sign of a hijacked or
+    rogue account. Each row carries whether the admin is in the user
+    directory and how many recent changes the admin made. History and
+    directory are reduced to distinct ids map-side before the anti and
+    outer joins, and the per-admin count is a partial aggregate joined
+    back, so a busy admin never gathers in one window partition.
+    """
+    t = to_instant(as_of)
+    days = positive_int(lookback_days, 14, "lookback_days")
+    hist_days = positive_int(history_days, 180, "history_days")
+    cols = ["ts", "admin_user", "target_user", "action", "object"]
+    admins = audit.where(F.col("admin_user").isNotNull())
+    recent = admins.where(since("ts", shift(t, days=-days))).select(*cols)
+    known = (admins.where(within("ts", shift(t, days=-hist_days), shift(t, days=-days)))
+             .select(F.col("admin_user").alias("_known")).distinct())
+    fresh = recent.join(known, recent["admin_user"] == known["_known"], "left_anti")
+    per_admin = fresh.groupBy(F.col("admin_user").alias("_a")).agg(
+        F.count(F.lit(1)).alias("admin_recent_changes"))
+    directory = users.select(F.col("user_id").alias("_u")).distinct()
+    return (
+        fresh.join(per_admin, fresh["admin_user"] == per_admin["_a"], "inner")
+        .join(directory, fresh["admin_user"] == directory["_u"], "left")
+        .select(*cols, F.col("_u").isNotNull().alias("admin_in_directory"),
+                "admin_recent_changes")
+    )
+
+
 # Actions that give and take back the same kind of access, after
 # normalisation (upper case, single spaces, trimmed): kind, giving action,
 # taking action.

@@ -195,6 +195,15 @@ def routine_changes(spark: SparkSession, folder: str, as_of=None, lookback_days=
                              lookback_days, admin_keyword)
 
 
+def first_time_admin_changes(spark: SparkSession, folder: str, as_of=None, lookback_days=None,
+                             history_days=None) -> DataFrame:
+    """Recent permission changes by admins new to the audit log."""
+    t = _start(spark, as_of)
+    return P.first_time_admin_changes(_read(spark, folder, "user_permissions_audit"),
+                                      _read(spark, folder, "users"), t, lookback_days,
+                                      history_days)
+
+
 def short_lived_grants(spark: SparkSession, folder: str, as_of=None, lookback_days=None,
                        max_hours=None) -> DataFrame:
     """Recent grants revoked again within hours, with who did each."""

@@ -223,6 +223,28 @@ def test_unusual_off_hours_logins(spark):
     assert ("fresh", 22) in ny and ("fresh", 5) in ny
 
 
+def test_first_time_admin_changes(spark):
+    def change(admin, target, days_ago):
+        return (at(days=days_ago), admin, target, "GRANT ROLE", "ANALYST", None)
+
+    rows = [change("adm_old", "u1", 30), change("adm_old", "u2", 1),
+            change("adm_new", "u3", 2), change("adm_new", "u4", 1), change("adm_new", "u4", 1),
+            change("adm_ghost", "u5", 3),
+            change("adm_dormant", "u6", 400), change("adm_dormant", "u7", 1),
+            change(None, "u8", 1)]
+    directory = users(spark, [("adm_new", "N", "IT", "admin", 9),
+                              ("adm_new", "N", "IT", "admin", 9),
+                              ("adm_dormant", "D", "IT", "admin", 9)])
+    out = P.first_time_admin_changes(audit(spark, rows), directory, T, 14, 180).collect()
+    assert sorted((r.admin_user, r.target_user) for r in out) == [
+        ("adm_dormant", "u7"), ("adm_ghost", "u5"), ("adm_new", "u3"), ("adm_new", "u4"),
+        ("adm_new", "u4")]
+    by_admin = {r.admin_user: r for r in out}
+    assert by_admin["adm_new"].admin_recent_changes == 3 and by_admin["adm_new"].admin_in_directory
+    assert not by_admin["adm_ghost"].admin_in_directory
+    assert by_admin["adm_dormant"].admin_recent_changes == 1
+
+
 # ---------------------------------------------------------------- volume
 
 

@@ -20,7 +20,8 @@ BATCH_JOBS = [
     "current_day_volume", "volume_by_operation", "sensitive_volume_alerts",
     "sensitive_access_local_time", "recent_permission_changes", "tag_privileged_changes",
     "privilege_escalations", "routine_changes", "permission_changes_enriched",
-    "unknown_target_changes", "short_lived_grants", "password_spray_sources",
+    "unknown_target_changes", "short_lived_grants", "first_time_admin_changes",
+    "password_spray_sources",
     "success_after_failures",
     "unmapped_login_sources", "hourly_auth_activity", "rolling_failed_counts",
     "failed_login_bursts", "unusual_off_hours_logins",

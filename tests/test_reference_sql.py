@@ -34,6 +34,8 @@ CASES = {
     "recent_permission_changes": ({}, dict(lookback_days=14)),
     "tag_privileged_changes": ({}, dict(lookback_days=14, admin_keyword="ADMIN")),
     "unknown_target_changes": ({}, dict(lookback_days=14)),
+    "first_time_admin_changes": ({"lookback_days": 60, "history_days": 62},
+                                 dict(lookback_days=60, history_days=62)),
     "short_lived_grants": ({"lookback_days": 120, "max_hours": 72},
                            dict(lookback_days=120, max_hours=72)),
     "permission_changes_enriched": ({}, dict(lookback_days=14, admin_keyword="ADMIN")),
