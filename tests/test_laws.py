@@ -127,6 +127,38 @@ def test_suite_rerun_replaces_findings(spark, scratch_dir):
     assert dict(k[:2] for k in a)["failed_logins"] == single
 
 
+def test_unified_alerts_agree_with_the_risk_summary_and_append_once(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    first = bag(jobs.unified_alerts(spark, folder, as_of=AS_OF, output=scratch_dir))
+    again = bag(jobs.unified_alerts(spark, folder, as_of=AS_OF, output=scratch_dir))
+    assert first and first == again
+    per_detection = Counter()
+    for row, n in first.items():
+        per_detection[row[0]] += n
+    summary = jobs.user_risk_summary(spark, folder, as_of=AS_OF).collect()
+    columns = {"failed_logins": "failed_login_alerts", "new_location_logins": "new_location_alerts",
+               "unusual_data_volume": "volume_alerts", "off_hours_access": "off_hours_alerts",
+               "permission_changes": "escalation_alerts"}
+    for detection, column in columns.items():
+        assert per_detection[detection] == sum(r[column] for r in summary), detection
+
+
+def test_scheduled_runs_resume_without_redoing_hours(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    first = bag(jobs.scheduled_detection_runs(
+        spark, folder, first_as_of="2024-03-30T09:00:00+00:00",
+        last_as_of="2024-03-30T10:00:00+00:00", output=scratch_dir))
+    assert {r[0].hour for r in first} == {9, 10} and len(first) == 10
+    extended = bag(jobs.scheduled_detection_runs(
+        spark, folder, first_as_of="2024-03-30T09:00:00+00:00",
+        last_as_of="2024-03-30T11:00:00+00:00", output=scratch_dir))
+    assert not (first - extended) and {r[0].hour for r in extended} == {9, 10, 11}
+    eleven = {r[1]: r[2] for r in extended if r[0].hour == 11}
+    suite = {r[0]: r[1] for r in jobs.detection_suite(
+        spark, folder, as_of="2024-03-30T11:00:00+00:00").collect()}
+    assert eleven["failed_logins"] <= suite["failed_logins"]
+
+
 def test_backfill_day_equals_a_filtered_detection(spark, tables):
     import datetime as dt
     day = dt.date(2024, 3, 20)

@@ -121,7 +121,7 @@ def test_clusters_separate_planted_groups(spark):
     assert all(r.distance >= 0 for r in rows)
 
 
-def test_zero_history_days_is_refused_or_empty(spark):
+def test_empty_input_and_negative_history(spark):
     auth = spark.createDataFrame([], SCHEMAS["auth_logs"])
     assert M.login_failure_forecast(auth, 7).count() == 0
     with pytest.raises(ValueError):
