@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.sources.session import cut_lineage
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """The least node of each linked node's component: ``node, component``.
@@ -20,10 +22,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Links with a NULL end link nothing.
     """
     ends = links.select(F.col(left).alias("node"), F.col(right).alias("peer")).dropna()
-    edges = (ends.unionByName(ends.select(F.col("peer").alias("node"), F.col("node").alias("peer")))
-             .distinct().checkpoint())
-    labels = (edges.groupBy("node").agg(F.min("peer").alias("_p"))
-              .select("node", F.least("node", "_p").alias("component")).checkpoint())
+    edges = cut_lineage(ends.unionByName(ends.select(F.col("peer").alias("node"), F.col("node").alias("peer")))
+             .distinct())
+    labels = cut_lineage(edges.groupBy("node").agg(F.min("peer").alias("_p"))
+                         .select("node", F.least("node", "_p").alias("component")))
     while True:
         peers = labels.select(F.col("node").alias("peer"), F.col("component").alias("_offer"))
         offers = edges.join(peers, "peer").groupBy("node").agg(F.min("_offer").alias("_offer"))
@@ -33,9 +35,9 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
                         F.least("component", "_offer").alias("_next")))
         hooked = proposals.groupBy("node").agg(F.min("_next").alias("_next"))
         roots = hooked.select(F.col("node").alias("_next"), F.col("_next").alias("_jump"))
-        updated = (hooked.join(roots, "_next").join(labels, "node")
-                   .select("node", F.col("_jump").alias("component"),
-                           (F.col("_jump") < F.col("component")).alias("_moved")).checkpoint())
+        updated = cut_lineage(hooked.join(roots, "_next").join(labels, "node")
+                              .select("node", F.col("_jump").alias("component"),
+                                      (F.col("_jump") < F.col("component")).alias("_moved")))
         labels = updated.select("node", "component")
         if updated.where("_moved").isEmpty():
             return labels

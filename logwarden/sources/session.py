@@ -5,9 +5,8 @@
   from the session setting ``spark.logwarden.asOf``, else the environment
   variable ``LOGWARDEN_AS_OF``, else the clock.
 * Written tables and lineage cuts go under the shared folder the cluster
-  names in ``spark.checkpoint.dir`` (or, for launchers that configure jobs
-  before the session exists, ``LOGWARDEN_SHARED_DIR``); a job never picks a
-  machine-local folder itself.
+  names in ``spark.checkpoint.dir``, or under the session's warehouse where
+  that is unset; a job never picks a machine-local folder itself.
 """
 
 from __future__ import annotations
@@ -16,14 +15,13 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.timebounds import to_instant
 
 AS_OF_KEY = "spark.logwarden.asOf"
-# Fallbacks for launchers that configure a job before its session exists.
+# Fallback for launchers that configure a job before its session exists.
 AS_OF_ENV = "LOGWARDEN_AS_OF"
-SHARED_DIR_ENV = "LOGWARDEN_SHARED_DIR"
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -44,18 +42,17 @@ def resolve_as_of(spark: SparkSession, as_of=None) -> dt.datetime:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error when none is set."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = os.environ.get(SHARED_DIR_ENV)
-    if not path:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) before running jobs that write"
-        )
-    return path
+    """The folder that driver and executors share: the checkpoint folder, else one in the warehouse."""
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return path or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder now and continue from the files."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
