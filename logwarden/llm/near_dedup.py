@@ -130,49 +130,71 @@ def _close_sizes(n: str, m: str, percent: int):
     return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
-def _settle(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components over all linked pairs that share a band key.
-
-    ``members`` has ``key, doc_id, n``. Comparing all pairs under one key
-    would take quadratic work for a large group of near copies, so each key
-    first compares its members with one anchor. Members then known to be
-    connected need no further comparison: only pairs of one key that still lie
-    in different components can change the result. While those are many,
-    further anchors are tried; then all that are left are compared.
+def _spanning(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members, with their component, of keys whose documents aren't all connected yet."""
+    placed = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b")
+    return cut_lineage(placed.join(mixed.select("key"), "key"))
+
+
+def _block_links(percent: int):
+    """Links between different components inside one pair of blocks, one for each two components."""
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, components = (rows[c].to_numpy() for c in ("doc_id", "component"))
+        sets = rows["set"].combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        order = np.argsort(values := sets.flatten().to_numpy(), kind="stable")
+        values, owner = values[order], owner[order]
+        column = np.cumsum(np.concatenate([[0], values[1:] != values[:-1]]))
+        often = np.bincount(column) > 1  # a shingle of one document is in no intersection
+        owner, column = owner[often[column]], (np.cumsum(often) - 1)[column[often[column]]]
+        both = np.zeros((len(ids), len(ids)), np.float32)
+        for first in range(0, int(often.sum()), 4096):
+            a, b = np.searchsorted(column, [first, first + 4096])
+            part = np.zeros((len(ids), 4096), np.float32)
+            part[owner[a:b], column[a:b] - first] = 1
+            both += part @ part.T
+        close = 100 * both >= percent * (sizes[:, None] + sizes - both)
+        a, b = np.nonzero(close & (components[:, None] < components))
+        _, one = np.unique(np.stack([components[a], components[b]]), axis=1, return_index=True)
+        return pa.table({"a": ids[a[one]], "b": ids[b[one]]})
+    return compare
+
+
+def _settle(members: DataFrame, sets: DataFrame, percent: int, block: int = 200) -> DataFrame:
+    """Components over all linked documents that share a band key; ``members`` has ``key, doc_id, n``.
+
+    First every key compares its members with one anchor, the smallest id,
+    which connects most near copies in linear work. Keys that still span
+    several components need all their documents compared. Those documents
+    fall into families, chained by common keys, and a family is cut
+    into blocks of about ``block`` documents. Each two blocks of a family meet
+    in one task, which counts all intersections at once and returns only
+    links that join two components. So no pair is left out, yet neither pairs
+    nor copies of the sets for each pair are ever written.
     """
-    spark = members.sparkSession
-    labels = links = None
-    for turn in range(8):
-        current = members.withColumn("component", F.col("doc_id")) if labels is None else (
-            members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id")))
-        counts = current.groupBy("key", "component").agg(F.count(F.lit(1)).alias("_m"))
-        open_keys = (counts.groupBy("key").agg(
-            F.sum("_m").alias("_all"), F.sum(F.col("_m") * F.col("_m")).alias("_within"),
-            F.count(F.lit(1)).alias("_parts")).where("_parts > 1")
-            .select("key", (F.col("_all") * F.col("_all") - F.col("_within")).alias("_cross")))
-        current = cut_lineage(current.join(open_keys, "key"))
-        rows, cross = current.agg(F.count(F.lit(1)), F.sum(F.col("_cross") / 2)).first()
-        if not rows:
-            break
-        rank = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")
-        order = F.struct(rank.alias("_rank"), "doc_id", "component", "n")
-        last = turn == 7 or turn and cross <= 8 * rows * rows ** 0.25
-        if last:
-            others = current.select("key", F.col("doc_id").alias("a"), F.col("component").alias("_c"), F.col("n").alias("_n"))
-        else:
-            others = current.groupBy("key").agg(F.min(order).alias("_o")).select(
-                "key", F.col("_o.doc_id").alias("a"), F.col("_o.component").alias("_c"), F.col("_o.n").alias("_n"))
-        ordered = F.col("a") < F.col("doc_id") if last else F.lit(True)
-        pairs = (current.join(others, "key")
-                 .where((F.col("_c") != F.col("component")) & ordered & _close_sizes("n", "_n", percent))
-                 .select("a", F.col("doc_id").alias("b")).distinct())
-        found = cut_lineage(_linked(pairs, sets, percent))
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links, "a", "b")
-        if last:
-            break
-    return labels if labels is not None else spark.createDataFrame([], "node bigint, component bigint")
+    anchors = members.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("_o")).select(
+        "key", F.col("_o.doc_id").alias("a"), F.col("_o.n").alias("_n"))
+    pairs = (members.join(anchors, "key").where((F.col("a") != F.col("doc_id")) & _close_sizes("n", "_n", percent))
+             .select("a", F.col("doc_id").alias("b")).distinct())
+    links = cut_lineage(_linked(pairs, sets, percent))
+    labels = connected_components(links, "a", "b")
+    open_members = _spanning(members, labels)
+    if open_members.isEmpty():
+        return labels
+    heads = open_members.groupBy("key").agg(F.min("doc_id").alias("_head"))
+    families = connected_components(open_members.join(heads, "key").select("doc_id", "_head").distinct(), "doc_id", "_head")
+    counts = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+    own, other = F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int"), F.col("_other")
+    placed = (families.join(counts, "component").withColumnRenamed("component", "family").withColumnRenamed("node", "doc_id")
+              .join(open_members.select("doc_id", "component").distinct(), "doc_id")
+              .withColumn("block", own).join(sets, "doc_id"))
+    meetings = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
+        "family", F.least("block", other).alias("_i"), F.greatest("block", other).alias("_j"), "doc_id", "component", "set")
+    more = meetings.groupBy("family", "_i", "_j").applyInArrow(_block_links(percent), "a bigint, b bigint")
+    return connected_components(links.unionByName(cut_lineage(more)), "a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = BANDS,
