@@ -175,6 +175,7 @@ def sensitive_access_local(access: DataFrame, as_of=None, timezone="UTC",
     NULL and false sensitivity are out; no upper bound on ``ts``. With
     ``days=None`` there is no age limit either.
     """
+    require_utc_session(access)
     zone = check_zone(param(timezone, "UTC"))
     rows = access.where(F.col("is_sensitive"))
     if days is not None:
@@ -262,7 +263,7 @@ def daily_volume_zscores(access: DataFrame) -> DataFrame:
     stats = (daily.groupBy("user_id")
              .agg(F.avg(x).alias("mean_bytes"), F.stddev_pop(x).alias("stddev_bytes"),
                   F.count(F.lit(1)).alias("days")))
-    joined = daily.join(stats, "user_id")
+    joined = daily.join(stats.withColumnRenamed("user_id", "_user"), F.col("user_id").eqNullSafe(F.col("_user")))
     return joined.select(
         "user_id", "day", "total_bytes", "mean_bytes", "stddev_bytes",
         F.when((F.col("days") > 1) & (F.col("stddev_bytes") != 0),

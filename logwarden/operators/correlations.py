@@ -19,7 +19,6 @@ from logwarden.functions.timebounds import shift, since, to_instant, ts_lit, wit
 from logwarden.operators import access as A
 from logwarden.operators import logins as L
 from logwarden.operators import permissions as P
-from logwarden.sources.tables import broadcast_if_small
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -35,7 +34,7 @@ def active_allowlist(allowlist: DataFrame, as_of, kind: str) -> DataFrame:
                         & (F.col("expires_ts").isNull() | (F.col("expires_ts") > t)))
         .select(F.col("value").alias("_allowed")).distinct()
     )
-    return broadcast_if_small(active)
+    return active
 
 
 def failed_logins_allowlisted(auth: DataFrame, allowlist: DataFrame, as_of=None,
@@ -79,13 +78,11 @@ def expired_allowlist_activity(allowlist: DataFrame, auth: DataFrame, access: Da
                                as_of=None) -> DataFrame:
     """Activity an entry would have hidden, outside the entry's active period.
 
-    The checked-size allowlist is broadcast into each log scan, so a hot
-    allowlisted account does not concentrate in one task.
+    The join is planned from the allowlist's size at run time: a small one is
+    broadcast into each log scan, and a skewed shuffle join is split.
     """
     t = ts_lit(to_instant(as_of))
-    entries = broadcast_if_small(
-        allowlist.select("entry_id", "kind", F.col("value").alias("_value"), "added_ts",
-                         "expires_ts"))
+    entries = allowlist.select("entry_id", "kind", F.col("value").alias("_value"), "added_ts", "expires_ts")
 
     def outside(log: DataFrame, log_name: str, kind: str, column: str) -> DataFrame:
         e = entries.where(F.col("kind") == kind)

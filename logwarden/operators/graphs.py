@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from logwarden.functions.params import positive_int
 from logwarden.functions.text import normalized_action
 from logwarden.functions.timebounds import shift, since, to_instant
+from logwarden.operators.components import connected_components
 from logwarden.operators.logins import successes
+from logwarden.sources.session import cut_lineage
 
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and drop its lineage."""
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def address_edges(auth: DataFrame, as_of=None, lookback_days=30) -> DataFrame:
@@ -38,43 +40,20 @@ def shared_address_account_groups(auth: DataFrame, as_of=None, lookback_days=30,
     """Accounts linked through shared login addresses, as connected components.
 
     Addresses used by more than ``max_users_per_ip`` accounts (gateways)
-    link nobody. Labels start as the user id and each round every address
-    takes the least label of its users and every user the least label of
-    its addresses, until no label changes; the final label is the least
-    user id of the component. A label is always an account of the same
-    component, so each round also lets every account take its label's own
-    label (pointer jumping): long chains of accounts then settle in a
-    number of rounds that grows with the logarithm of their length, not
-    with the length itself.
+    link nobody. Every other address links its accounts to the least of them, so an
+    address adds one link per account. An account's group is named after
+    the least user id of its component.
     """
     limit = positive_int(max_users_per_ip, 50, "max_users_per_ip")
     edges = _cut(address_edges(auth, as_of, lookback_days))
-    users_per_ip = edges.groupBy("source_ip").agg(F.count(F.lit(1)).alias("_n"))
-    links = _cut(edges.join(users_per_ip.where(F.col("_n") <= limit).select("source_ip"),
-                            "source_ip"))
-    labels = _cut(edges.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    while True:
-        ip_label = (links.join(labels, "user_id")
-                    .groupBy("source_ip").agg(F.min("label").alias("ip_label")))
-        offered = (links.join(ip_label, "source_ip")
-                   .groupBy("user_id").agg(F.min("ip_label").alias("offer")))
-        proposed = (
-            labels.join(offered, "user_id", "left")
-            .select("user_id", "label", F.least("label", F.coalesce("offer", "label"))
-                    .alias("_next"))
-        )
-        parent = proposed.select(F.col("user_id").alias("_p"), F.col("_next").alias("_jump"))
-        jumped = proposed.join(parent, proposed["_next"] == parent["_p"], "left")
-        best = F.least("_next", F.coalesce("_jump", "_next"))
-        updated = _cut(jumped.select("user_id", best.alias("label"),
-                                     (best < F.col("label")).alias("_moved")))
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("user_id", F.col("label").alias("group_id"),
-                                              "group_size")
+    heads = (edges.groupBy("source_ip")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("user_id").alias("_head"))
+             .where(F.col("_n") <= limit).select("source_ip", "_head"))
+    groups = connected_components(edges.join(heads, "source_ip"), "user_id", "_head")
+    labels = (edges.select("user_id").distinct().join(groups, F.col("user_id") == F.col("node"), "left")
+              .select("user_id", F.coalesce("component", "user_id").alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("user_id", "group_id", "group_size")
 
 
 def grant_edges(audit: DataFrame, as_of=None, lookback_days=90) -> DataFrame:
@@ -112,6 +91,6 @@ def grant_reach(audit: DataFrame, as_of=None, lookback_days=90, max_hops=10) ->
                    .withColumn("hops", F.lit(h)))
         if new.limit(1).count() == 0:
             break
-        reached = _cut(reached.unionByName(new))
+        reached = reached.unionByName(new)
         frontier = new
     return reached.select("admin_user", "reached_user", F.col("hops").cast("int"))

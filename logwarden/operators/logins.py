@@ -176,11 +176,13 @@ def top_failed_users(auth: DataFrame, as_of=None, window_hours=24, k=20) -> Data
 def hourly_auth_activity(auth: DataFrame) -> DataFrame:
     """Login attempts per UTC hour and stored event type, for health monitoring."""
     require_utc_session(auth)
+    pairs = (auth.where(F.col("ts").isNotNull())
+             .groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "event_type", "user_id", "source_ip")
+             .agg(F.count(F.lit(1)).alias("_n")))
     return (
-        auth.where(F.col("ts").isNotNull())
-        .groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "event_type")
+        pairs.groupBy("hour_start", "event_type")
         .agg(
-            F.count(F.lit(1)).alias("attempts"),
+            F.sum("_n").alias("attempts"),
             F.count_distinct("user_id").alias("distinct_users"),
             F.count_distinct("source_ip").alias("distinct_ips"),
         )
@@ -204,30 +206,31 @@ def approx_distinct_users_per_ip(auth: DataFrame, rsd: float = 0.01) -> DataFram
 def rolling_failed_counts(auth: DataFrame, window_hours=24) -> DataFrame:
     """Each failure with the failures of its user and address in ``(ts - w, ts]``.
 
-    Time is cut into buckets one window long. Each failure is placed in its
-    own bucket and, as context, in the next one; a range frame inside each
-    (user, address, bucket) then sees every row of the preceding window.
-    This keeps a hot pair spread over many tasks instead of one sort.
+    A failure adds one at its own instant and takes it away one window
+    later, so the count is a running sum. Time is cut into buckets one window
+    long; a failure still counts at the start of the next bucket and expires inside
+    it. Each bucket is summed on its own, which spreads a hot pair over many
+    tasks, and the work grows with the rows, not with their square.
     """
     hours = positive_int(window_hours, 24, "window_hours")
     if hours == 0:
         raise ValueError("window_hours must be positive")
     width = hours * _MICROS_PER_HOUR
-    rows = (
+    t, bucket = F.unix_micros("ts"), F.floor(F.unix_micros("ts") / F.lit(width))
+    step = lambda b, at, change, own: F.struct(
+        b.alias("b"), at.cast("bigint").alias("at"), F.lit(change).alias("change"), F.lit(own).alias("own"))
+    steps = (
         auth.where((F.col("event_type") == LOGIN_FAILED) & F.col("ts").isNotNull())
-        .select("user_id", "source_ip", "ts", F.unix_micros("ts").alias("t"))
-        .withColumn("bucket", F.floor(F.col("t") / F.lit(width)))
+        .select("user_id", "source_ip", "ts", F.explode(F.array(
+            step(bucket, t, 1, True),
+            step(bucket + 1, (bucket + 1) * width - 1, 1, False),
+            step(bucket + 1, t + width, -1, False))).alias("_s"))
+        .select("user_id", "source_ip", "ts", "_s.*")
     )
-    spread = rows.select(
-        "*", F.explode(F.array(
-            F.struct(F.col("bucket").alias("b"), F.lit(True).alias("own")),
-            F.struct((F.col("bucket") + 1).alias("b"), F.lit(False).alias("own")),
-        )).alias("copy"),
-    ).select("user_id", "source_ip", "ts", "t", "copy.b", "copy.own")
-    frame = (Window.partitionBy("user_id", "source_ip", "b").orderBy("t")
-             .rangeBetween(-(width - 1), 0))
+    frame = (Window.partitionBy("user_id", "source_ip", "b").orderBy("at")
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        spread.withColumn("rolling_count", F.count(F.lit(1)).over(frame))
+        steps.withColumn("rolling_count", F.sum("change").over(frame))
         .where(F.col("own"))
         .select("user_id", "source_ip", "ts", "rolling_count")
     )
@@ -410,7 +413,8 @@ def dormant_account_logins(auth: DataFrame, as_of=None, quiet_days=30) -> DataFr
         successes(auth).where(F.col("user_id").isNotNull() & ts.isNotNull())
         .groupBy("user_id")
         .agg(
-            F.min(F.when(is_recent, F.struct(ts.alias("ts"), F.col("source_ip").alias("ip"))))
+            F.min(F.when(is_recent, F.struct(ts.alias("ts"), F.col("source_ip").isNull().alias("no_ip"),
+                                             F.col("source_ip").alias("ip"))))
             .alias("first_recent"),
             F.max(F.when((ts >= ts_lit(quiet_start)) & (ts < ts_lit(recent_start)), F.lit(1)))
             .alias("quiet_hit"),

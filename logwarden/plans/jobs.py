@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwarden.functions.timebounds import to_day, to_instant, ts_lit
 from logwarden.operators import access as A
@@ -608,14 +609,23 @@ def user_risk_summary(spark: SparkSession, folder: str, as_of=None, **params) ->
     return S.user_risk_summary(S.flagged_rows(_tables(spark, folder), t, _params(**params)))
 
 
-def _default_days(spark: SparkSession, first_day, last_day, span: int = 30):
-    """The last ``span`` complete days before the evaluation instant by default."""
+def _log_span(log: DataFrame) -> tuple[dt.datetime, dt.datetime]:
+    """The first and last instant of a log; the evaluation instant twice if it has none."""
+    first, last = log.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+    if first is None:
+        now = resolve_as_of(log.sparkSession, None)
+        return now, now
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return epoch + dt.timedelta(microseconds=first), epoch + dt.timedelta(microseconds=last)
+
+
+def _default_days(log: DataFrame, first_day, last_day):
+    """The given days; where one is left out, the log's first or last."""
     if first_day is not None and last_day is not None:
         return to_day(first_day), to_day(last_day)
-    end = resolve_as_of(spark, None).date() - dt.timedelta(days=1)
-    last = to_day(last_day) if last_day is not None else end
-    first = to_day(first_day) if first_day is not None else last - dt.timedelta(days=span - 1)
-    return first, last
+    first, last = _log_span(log)
+    return (to_day(first_day) if first_day is not None else first.date(),
+            to_day(last_day) if last_day is not None else last.date())
 
 
 def failed_logins_backfill(spark: SparkSession, folder: str, first_day=None, last_day=None,
@@ -623,8 +633,9 @@ def failed_logins_backfill(spark: SparkSession, folder: str, first_day=None, las
                            output: str | None = None) -> DataFrame:
     """Daily failed-login runs replayed over a range of days."""
     prepare_session(spark)
-    d0, d1 = _default_days(spark, first_day, last_day)
-    df = B.failed_logins_backfill(_read(spark, folder, "auth_logs"), d0, d1, window_hours,
+    log = _read(spark, folder, "auth_logs")
+    d0, d1 = _default_days(log, first_day, last_day)
+    df = B.failed_logins_backfill(log, d0, d1, window_hours,
                                   threshold)
     store = _store(spark, "failed_logins_backfill", output)
     return B.write_daily_findings(store, "failed_logins", df, d0, d1)
@@ -635,8 +646,9 @@ def unusual_volume_backfill(spark: SparkSession, folder: str, first_day=None, la
                             output: str | None = None) -> DataFrame:
     """Daily unusual-volume runs replayed over a range of days."""
     prepare_session(spark)
-    d0, d1 = _default_days(spark, first_day, last_day)
-    df = B.unusual_volume_backfill(_read(spark, folder, "data_access_logs"), d0, d1,
+    log = _read(spark, folder, "data_access_logs")
+    d0, d1 = _default_days(log, first_day, last_day)
+    df = B.unusual_volume_backfill(log, d0, d1,
                                    baseline_days, multiplier)
     store = _store(spark, "unusual_volume_backfill", output)
     return B.write_daily_findings(store, "unusual_data_volume", df, d0, d1)
@@ -655,12 +667,16 @@ def merge_failed_login_findings(spark: SparkSession, folder: str, first_as_of=No
                                 output: str | None = None) -> DataFrame:
     """Hourly failed-login runs merged into one findings row per pair.
 
-    By default the runs cover the week before the evaluation instant.
+    By default the runs cover the whole log, up to the first hour that sees its last row.
     """
     prepare_session(spark)
-    h0, h1 = _default_hours(spark, first_as_of, last_as_of, 7 * 24)
+    log = _read(spark, folder, "auth_logs")
+    h0, h1 = first_as_of, last_as_of
+    if h0 is None or h1 is None:
+        first, last = _log_span(log)
+        h0, h1 = h0 or first, h1 or last + dt.timedelta(hours=1)
     store = _store(spark, "merge_failed_login_findings", output)
-    return B.merge_failed_login_findings(_read(spark, folder, "auth_logs"), store, h0, h1,
+    return B.merge_failed_login_findings(log, store, h0, h1,
                                          window_hours, threshold)
 
 

@@ -222,13 +222,13 @@ def delivery_report(store: TableStore, name: str = "auth_logs") -> DataFrame:
 def write_clustered(store: TableStore, name: str, loaded: DataFrame) -> str:
     """Rewrite a loaded log laid out for lookups, and publish it.
 
-    Files are partitioned by ``event_date`` and range-partitioned on the
-    first lookup column, then sorted by the lookup columns and ``ts``, so
-    each file covers a narrow key range and its min/max statistics prune
-    lookups. Bloom filters are added on the lookup columns.
+    Files are partitioned by ``event_date`` and range-partitioned and sorted
+    on the lookup columns and ``ts``, so each file covers a narrow key range,
+    its min/max statistics prune lookups, and a busy user's day is written by
+    several tasks. Bloom filters are added on the lookup columns.
     """
     keys = LOOKUP_COLUMNS[name]
-    ordered = (loaded.repartitionByRange("event_date", keys[0])
+    ordered = (loaded.repartitionByRange("event_date", *keys, "ts")
                .sortWithinPartitions("event_date", *keys, "ts"))
     writer = ordered.write.mode("errorifexists").partitionBy("event_date")
     for c in keys:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logwarden.sources.schemas import SCHEMAS
 
@@ -34,15 +33,3 @@ def read_tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataF
 def empty_like(spark: SparkSession, name: str) -> DataFrame:
     """An empty DataFrame with the declared schema of ``name``."""
     return spark.createDataFrame([], SCHEMAS[name])
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds few rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the
-    DataFrame is returned unmarked and the join planner (with adaptive
-    execution) picks a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

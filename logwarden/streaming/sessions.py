@@ -1,27 +1,20 @@
 """Bursts of failed logins over the login stream, with state across batches.
 
-Open bursts per (user, address) are kept in a state table. Each batch
-merges its failures with the open bursts; a burst is closed once the
-watermark (newest time seen minus the allowed lateness) is at least one
-gap past its end, since no later row can join it then. Closed bursts with
-enough failures are appended to the output; the output, the new state
-and the newest time seen are committed together under the batch id, so
-a replayed batch changes nothing. When the input is known to be
-complete, :func:`close_all` flushes the bursts still open.
+The bursts seen so far per user and address are kept in a table. Each batch
+merges its failures with them, joining bursts that a late row connects, and
+commits the new table under the batch id, so a replayed batch changes nothing.
+Every row counts however late it arrives. The result is read from the table:
+all bursts with enough failures. A later run goes on from the same bursts.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden.functions.intervals import merge_close_intervals
 from logwarden.functions.params import positive_int
-from logwarden.functions.timebounds import to_instant, ts_lit
 from logwarden.sources.schemas import LOGIN_FAILED
 from logwarden.sources.session import prepare_session
 from logwarden.sources.store import TableStore
@@ -35,87 +28,34 @@ _STATE = T.StructType([
     T.StructField("end", T.TimestampType()),
     T.StructField("n", T.LongType()),
 ])
-OUTPUT = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("source_ip", T.StringType()),
-    T.StructField("burst_start", T.TimestampType()),
-    T.StructField("burst_end", T.TimestampType()),
-    T.StructField("failed_count", T.LongType()),
-])
 _DAY = 24 * 3_600_000_000
 
 
-def _newest_seen(store: TableStore):
-    """Newest event time seen by the committed batches (from the state's commit)."""
-    rows = store.tags("open_bursts").where(F.col("info").isNotNull()).select(
-        F.get_json_object("info", "$.newest").alias("newest")).collect()
-    values = [to_instant(r["newest"]) for r in rows if r["newest"]]
-    return max(values) if values else None
-
-
-def _emit(closed: DataFrame, min_failures: int) -> DataFrame:
-    return closed.where(F.col("n") >= min_failures).select(
-        "user_id", "source_ip", F.col("start").alias("burst_start"),
-        F.col("end").alias("burst_end"), F.col("n").alias("failed_count"))
-
-
-def process_batch(store: TableStore, batch: DataFrame, tag: str, gap_minutes: int,
-                  min_failures: int, lateness_days: int) -> None:
-    """Merge one batch of auth rows into the open bursts; emit closed bursts."""
+def process_batch(store: TableStore, batch: DataFrame, tag: str, gap_minutes: int) -> None:
+    """Merge one batch of auth rows into the stored bursts."""
     if store.has_tag("bursts", tag):
         return
-    gap = gap_minutes * 60_000_000
     rows = (batch.where((F.col("event_type") == LOGIN_FAILED) & F.col("ts").isNotNull())
             .select(*_KEYS, F.col("ts").alias("start"), F.col("ts").alias("end"),
                     F.lit(1).cast("bigint").alias("n")))
-    batch_newest = rows.agg(F.max("start")).first()[0]
-    previous = _newest_seen(store)
-    candidates = [v for v in (previous, to_instant(batch_newest) if batch_newest else None) if v]
-    newest = max(candidates) if candidates else None
-    state = store.read("open_bursts", _STATE)
-    merged = merge_close_intervals(state.unionByName(rows), _KEYS, gap, _DAY)
-    if newest is not None:
-        watermark = newest - dt.timedelta(days=lateness_days)
-        done = (F.unix_micros("end") + F.lit(gap)) <= F.unix_micros(ts_lit(watermark))
-    else:
-        done = F.lit(False)
-    marked = merged.withColumn("_done", done)
-    out_path = store.write_version("bursts", _emit(marked.where("_done"), min_failures))
-    state_path = store.write_version("open_bursts", marked.where(~F.col("_done")).drop("_done"))
-    info = json.dumps({"newest": newest.isoformat() if newest else None})
-    store.commit([("bursts", "append", tag, out_path, None),
-                  ("open_bursts", "replace", tag, state_path, info)])
-
-
-def close_all(store: TableStore, min_failures: int) -> None:
-    """Emit every open burst: the input is complete, nothing can join them."""
-    if store.has_tag("bursts", "input-complete"):
-        return
-    state = store.read("open_bursts", _STATE)
-    path = store.write_version("bursts", _emit(state, min_failures))
-    store.commit_batch([("bursts", "input-complete", path, None)])
+    merged = merge_close_intervals(store.read("bursts", _STATE).unionByName(rows), _KEYS,
+                                   gap_minutes * 60_000_000, _DAY)
+    store.replace_many({"bursts": store.write_version("bursts", merged)}, tag=tag)
 
 
 def failed_login_sessions_stream(spark: SparkSession, source_dir: str, output: str,
-                                 gap_minutes=30, min_failures=5, lateness_days=3,
-                                 input_complete: bool = True,
+                                 gap_minutes=30, min_failures=5,
                                  max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Failure bursts over arriving auth logs; returns the emitted bursts."""
+    """Failure bursts over all auth logs that have arrived."""
     prepare_session(spark)
     gap = positive_int(gap_minutes, 30, "gap_minutes")
-    n = positive_int(min_failures, 5, "min_failures")
-    late = positive_int(lateness_days, 3, "lateness_days")
     store = TableStore(spark, output)
     stream = log_stream(spark, "auth_logs", source_dir, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            process_batch(store, batch, str(batch_id), gap, n, late)
-        finally:
-            batch.unpersist()
+        process_batch(store, batch, str(batch_id), gap)
 
     run_available(stream.writeStream.foreachBatch(on_batch), checkpoint_dir(output, "bursts"))
-    if input_complete:
-        close_all(store, n)
-    return store.read("bursts", OUTPUT).select(*OUTPUT.fieldNames())
+    found = store.read("bursts", _STATE).where(F.col("n") >= positive_int(min_failures, 5, "min_failures"))
+    return found.select(*_KEYS, F.col("start").alias("burst_start"), F.col("end").alias("burst_end"),
+                        F.col("n").alias("failed_count"))

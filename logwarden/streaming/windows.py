@@ -19,6 +19,7 @@ from logwarden.operators.logins import severity_band
 from logwarden.sources.schemas import LOGIN_FAILED
 from logwarden.sources.session import prepare_session
 from logwarden.sources.store import TableStore
+from logwarden.sources.tables import empty_like
 from logwarden.streaming.common import checkpoint_dir, log_stream, run_available, upsert
 
 WINDOW_COLUMNS = ["user_id", "source_ip", "window_start", "window_end", "failed_count",
@@ -64,30 +65,40 @@ def failed_login_windows_stream(spark: SparkSession, source_dir: str, output: st
     return _read_or_empty(store, "windows", windows.schema)
 
 
-def daily_volume_stream(spark: SparkSession, source_dir: str, output: str,
-                        lateness_days=3, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Running bytes, accesses and sensitive accesses per user and UTC day."""
-    prepare_session(spark)
-    late = positive_int(lateness_days, 3, "lateness_days")
-    store = TableStore(spark, output)
-    totals = (
-        log_stream(spark, "data_access_logs", source_dir, max_files_per_trigger)
-        .where(F.col("ts").isNotNull())
-        .withWatermark("ts", f"{late} days")
-        .groupBy("user_id", F.window("ts", "1 day"))
+def _daily_totals(rows: DataFrame) -> DataFrame:
+    return (
+        rows.where(F.col("ts").isNotNull())
+        .groupBy("user_id", F.to_date("ts").alias("day"))
         .agg(F.sum(as_bytes(F.col("bytes_transferred"))).cast(BYTES).alias("total_bytes"),
              F.count(F.lit(1)).alias("access_count"),
              F.count(F.when(F.col("is_sensitive"), F.lit(1))).alias("sensitive_count"))
-        .select("user_id", F.to_date(F.col("window.start")).alias("day"), "total_bytes",
-                "access_count", "sensitive_count")
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(store, "daily_totals", batch, ["user_id", "day"], str(batch_id))
 
-    run_available(totals.writeStream.outputMode("update").foreachBatch(merge),
-                  checkpoint_dir(output, "daily_totals"))
-    return _read_or_empty(store, "daily_totals", totals.schema)
+def daily_volume_stream(spark: SparkSession, source_dir: str, output: str,
+                        max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Running bytes, accesses and sensitive accesses per user and UTC day.
+
+    Each batch is summed per user and day and added to the stored totals, so
+    a row counts however late it arrives.
+    """
+    prepare_session(spark)
+    store = TableStore(spark, output)
+    stream = log_stream(spark, "data_access_logs", source_dir, max_files_per_trigger)
+    keys, sums = ["user_id", "day"], ["total_bytes", "access_count", "sensitive_count"]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if store.has_tag("daily_totals", str(batch_id)):
+            return
+        totals, paths = _daily_totals(batch), store.paths("daily_totals")
+        if paths:
+            stored = spark.read.parquet(*paths).select(*totals.columns)
+            totals = stored.unionByName(totals).groupBy(*keys).agg(
+                *[F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in sums])
+        store.replace_many({"daily_totals": store.write_version("daily_totals", totals)}, tag=str(batch_id))
+
+    run_available(stream.writeStream.foreachBatch(add), checkpoint_dir(output, "daily_totals"))
+    return _read_or_empty(store, "daily_totals", _daily_totals(empty_like(spark, "data_access_logs")).schema)
 
 
 def _read_or_empty(store: TableStore, name: str, schema) -> DataFrame:

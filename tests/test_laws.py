@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from testtables import data_dir
 from logwarden.operators import access as A
 from logwarden.operators import correlations as C
 from logwarden.operators import logins as L

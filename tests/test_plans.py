@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from testtables import data_dir
 from logwarden.plans import jobs
 
 AS_OF = "2024-03-30T12:00:00+00:00"

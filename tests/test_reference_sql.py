@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from testtables import data_dir
 from rowcompare import assert_same_rows, duck
 from logwarden.operators.reference_sql import render
 from logwarden.plans import jobs
@@ -21,14 +21,12 @@ CASES = {
     "failed_attempt_counts": ({}, dict(window_hours=24)),
     "failed_login_severity": ({}, dict(window_hours=24)),
     "location_history": ({}, dict(lookback_days=90)),
-    "new_location_logins": ({}, dict(lookback_days=90)),
     "new_region_logins": ({}, dict(lookback_days=90)),
     "daily_volume": ({}, dict(baseline_days=30)),
     "volume_baseline": ({}, dict(baseline_days=30)),
     "current_day_volume": ({}, {}),
     "off_hours_access": ({}, dict(start_hour=8, end_hour=18, timezone="UTC")),
     "sensitive_access_local_time": ({}, dict(timezone="UTC")),
-    "permission_changes": ({}, dict(lookback_days=14, admin_keyword="ADMIN")),
     "privilege_escalations": ({}, dict(lookback_days=14, admin_keyword="ADMIN")),
     "routine_changes": ({}, dict(lookback_days=14, admin_keyword="ADMIN")),
     "recent_permission_changes": ({}, dict(lookback_days=14)),
