@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[int, list[bytes]]]:
+def text_slices(texts: pa.Array, max_bytes: int = 1_000_000) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts as UTF-8 bytes, about ``max_bytes`` at a time, with the first's index.
 
     NULL reads as empty. A slice always holds whole texts, so one text

@@ -261,7 +261,7 @@ def encoding(docs: DataFrame, text: str = "text", best: int = 3, model_path: str
     @F.arrow_udf(RESULT)
     def encode(texts: pa.Array) -> pa.Array:
         solver = segmenter(shared.value, best)
-        return _arrays([e for _, part in text_slices(texts) for e in solver.encode([t.decode("utf-8", "replace") for t in part])])
+        return _arrays([e for _, part in text_slices(texts, 1_500_000) for e in solver.encode([t.decode("utf-8", "replace") for t in part])])
 
     return encode(docs[text])
 

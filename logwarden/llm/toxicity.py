@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.llm.batches import text_slices
+from logwarden.sources.session import cut_lineage
 
 WORD = re.compile(r"\w+")
 DIMENSIONS, FILTERS = 12, 8
@@ -219,10 +220,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6000, max_cha
         F.col("doc_id").isNotNull() & F.col("_text").isNotNull() & (F.length("_text") <= max_chars))
     if row_filter is not None:
         marked = marked.where(row_filter)
-    joined = texts.join(marked, "doc_id")
-    order = (F.xxhash64("doc_id"), F.col("doc_id"), F.col("_text"))
-    sample = [r for kind in (1, 0) for r in
-              joined.where(F.col("_toxic") == kind).orderBy(*order).limit(rows // 2).collect()]
+    usable = texts.select("doc_id").join(marked, "doc_id")
+    chosen = [usable.where(F.col("_toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2)
+              for kind in (1, 0)]  # ids alone, so that no task sends more than a few bytes a row
+    picked = cut_lineage(chosen[0].unionByName(chosen[1]).distinct())
+    sample = sorted(texts.join(F.broadcast(picked), "doc_id").limit(rows).collect(), key=lambda r: (r["doc_id"], r["_text"]))
     shuffled = [sample[i] for i in np.random.default_rng(3).permutation(len(sample))]
     return fit([r["_text"] for r in shuffled], np.array([r["_toxic"] == 1 for r in shuffled], bool),
                [r["_lang"] for r in shuffled])
