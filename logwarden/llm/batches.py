@@ -28,7 +28,7 @@ def text_slices(texts: pa.Array, max_bytes: int = 1_000_000) -> Iterator[tuple[i
 class Memo(dict):
     """A bounded memo: computes missing values and empties itself when full."""
 
-    def __init__(self, compute, limit: int = 300_000):
+    def __init__(self, compute, limit: int = 150_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

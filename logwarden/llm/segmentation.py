@@ -98,7 +98,7 @@ class Segmenter:
         # scores below -1e6 mark pieces kept out of use; they don't set the scale
         self.unknown = min((s for _, s in self.pieces.values() if s > -1e6), default=0) - 10
         self.trie = PieceTrie(model)
-        self.ranked = Memo(self.search, 50_000)
+        self.ranked = Memo(self.search, 10_000)
 
     def viterbi(self, found: list[str]) -> Solved:
         """Best paths and second-best losses of all segments at once, by a forward and a backward pass."""
@@ -261,7 +261,7 @@ def encoding(docs: DataFrame, text: str = "text", best: int = 3, model_path: str
     @F.arrow_udf(RESULT)
     def encode(texts: pa.Array) -> pa.Array:
         solver = segmenter(shared.value, best)
-        return _arrays([e for _, part in text_slices(texts, 1_500_000) for e in solver.encode([t.decode("utf-8", "replace") for t in part])])
+        return _arrays([e for _, part in text_slices(texts) for e in solver.encode([t.decode("utf-8", "replace") for t in part])])
 
     return encode(docs[text])
 

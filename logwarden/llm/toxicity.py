@@ -11,6 +11,7 @@ documents left out of the fit.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -27,6 +28,7 @@ WORD = re.compile(r"\w+")
 DIMENSIONS, FILTERS = 12, 8
 WIDTHS = (1, 2, 3)
 BEGINNINGS = (4, 5, 6, 7, 8)
+WIDTH = 1 + len(BEGINNINGS)  # embedding rows of a word
 UNSEEN = 0  # row of what no training text held; it stays zero
 
 
@@ -53,13 +55,13 @@ def part_hashes(word: str) -> list[int]:
     digest = xxhash.xxh3_64_intdigest
     found = [digest(word)]
     found += [digest(word[:n] + "*") for n in BEGINNINGS if len(word) >= n]
-    return found + [UNSEEN] * (1 + len(BEGINNINGS) - len(found))
+    return found + [UNSEEN] * (WIDTH - len(found))
 
 
 class Vocabulary(dict):
     """Numbers words as they appear and holds their embedding rows; bounded, emptied when full."""
 
-    def __init__(self, model: ToxicityModel, limit: int = 300_000):
+    def __init__(self, model: ToxicityModel, limit: int = 120_000):
         super().__init__()
         self.model, self.limit, self.rows = model, limit, model.hashes
         self.reset()
@@ -67,12 +69,12 @@ class Vocabulary(dict):
     def reset(self) -> None:
         self.clear()
         self[""] = 0
-        self.parts = [[UNSEEN] * (1 + len(BEGINNINGS))]
+        self.parts = array("i", [UNSEEN] * WIDTH)  # rows of all words, one after another
         self.vectors = np.zeros((1, DIMENSIONS), np.float32)
 
     def __missing__(self, word: str) -> int:
-        number = self[word] = len(self.parts)
-        self.parts.append([self.rows.get(h, UNSEEN) for h in part_hashes(word)])
+        number = self[word] = len(self.parts) // WIDTH
+        self.parts.extend([self.rows.get(h, UNSEEN) for h in part_hashes(word)])
         return number
 
     def numbers(self, text: str) -> np.ndarray:
@@ -82,8 +84,8 @@ class Vocabulary(dict):
 
     def embedded(self) -> np.ndarray:
         """One vector per numbered word."""
-        if len(self.vectors) < len(self.parts):
-            new = np.array(self.parts[len(self.vectors):])
+        new = np.array(self.parts[len(self.vectors) * WIDTH:]).reshape(-1, WIDTH)
+        if len(new):
             self.vectors = np.concatenate([self.vectors, self.model.embeddings[new].sum(axis=1)])
         return self.vectors
 
@@ -142,7 +144,7 @@ def fit(texts: list[str], toxic: np.ndarray, langs: list[str], epochs: int = 8,
     model.embeddings[UNSEEN] = 0
     words = Vocabulary(model)
     numbered = {i: words.numbers(texts[i]) for i in train}
-    parts = np.array(words.parts)
+    parts = np.array(words.parts).reshape(-1, WIDTH)
     share = np.clip(toxic[train].mean() if len(train) else 0.5, 1e-3, 1 - 1e-3)
     cost = np.where(toxic, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
     squares: dict[str, np.ndarray] = {}
