@@ -112,6 +112,6 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return left
-    same = docs["doc_id"].eqNullSafe(repeated["doc_id"])
-    return docs.join(repeated, same, "left_anti").join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(
-        docs.columns).unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    matches = lambda table: table["doc_id"].eqNullSafe(repeated["doc_id"])
+    once = left.join(repeated, matches(left), "left_anti")
+    return once.unionByName(docs.join(repeated, matches(docs), "left_semi").dropDuplicates(["doc_id"]))
