@@ -69,11 +69,12 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """What a reader recovers from the formatted conversations, as sizes and digests."""
     turns = chat_format.parse(F.col("formatted"))
     told = F.array_join(F.transform("_turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    trained = F.array_join(F.transform(F.filter("_turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
-    read = chat_format.format_conversations(conversations).select("conv_id", "formatted", turns.alias("_turns"))
+    masked = F.transform("loss_spans", lambda s: chat_format.unescape(F.substr("formatted", s["start"] + 1, s["length"])))
+    read = chat_format.format_conversations(conversations).select(
+        "conv_id", "formatted", turns.alias("_turns"), F.array_join(masked, "").alias("_trained"))
     return read.select(
         "conv_id", F.size("_turns").cast("bigint").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
-        F.length(trained).cast("bigint").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
+        F.length("_trained").cast("bigint").alias("loss_chars"), F.sha2("_trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"))
 
 
