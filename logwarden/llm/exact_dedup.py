@@ -104,14 +104,21 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of equal texts; columns are unchanged.
 
-    The text stays where it is and only ids are joined. Rows that repeat the
-    id of a kept document are reduced to one.
+    The text stays where it is and only ids are joined. An id that several
+    rows share, NULL included, says nothing about one text, so those rows
+    are decided by id and digest: each of their texts stays once, unless
+    another document keeps it.
     """
     found = cut_lineage(exact_duplicates(docs))
     left = docs.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
+    unclear = found.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id")
+    if unclear.isEmpty():
         return left
-    matches = lambda table: table["doc_id"].eqNullSafe(repeated["doc_id"])
-    once = left.join(repeated, matches(left), "left_anti")
-    return once.unionByName(docs.join(repeated, matches(docs), "left_semi").dropDuplicates(["doc_id"]))
+    matches = lambda table: table["doc_id"].eqNullSafe(unclear["doc_id"])
+    once = left.join(unclear, matches(left), "left_anti")
+    rows = docs.join(unclear, matches(docs), "left_semi").select(
+        F.struct(*docs.columns).alias("row"), "doc_id", F.sha2(normalized_text(F.col("text")), 256).alias("text_sha256"))
+    staying = found.where("kept").select("doc_id", "text_sha256")
+    same = rows["doc_id"].eqNullSafe(staying["doc_id"]) & (rows["text_sha256"] == staying["text_sha256"])
+    return once.unionByName(
+        rows.join(staying, same, "left_semi").dropDuplicates(["doc_id", "text_sha256"]).select("row.*"))

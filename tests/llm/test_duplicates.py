@@ -44,6 +44,12 @@ def test_one_row_of_each_text_stays(docs):
     assert sorted(r.doc_id for r in left.collect()) == [1, 3, 4]
 
 
+def test_shared_and_missing_ids_lose_no_text(docs):
+    rows = [(1, "a b"), (5, "a b"), (5, "f"), (None, "a b"), (None, "d"), (None, "d"), (None, "e"), (7, "e"), (8, "")]
+    left = exact_dedup.without_exact_duplicates(docs(rows)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in left) == [("1", "a b"), ("5", "f"), ("7", "e"), ("8", ""), ("None", "d")]
+
+
 def test_merge_of_many_runs(docs):
     table = docs([(i, str(i % 7)) for i in range(200)]).repartition(9)
     merged = exact_dedup.smallest_ids(exact_dedup.text_digests(table), runs=30, fan=3).collect()
