@@ -127,25 +127,28 @@ def success_after_failures(auth: DataFrame, as_of=None, window_hours=24,
 
     A success only counts when it is later than the pair's first failure,
     which is itself inside the window, so successes are scanned from the
-    window start on.
+    window start on. They are reduced to one row per pair and hour before they
+    meet the flagged pairs, so a busy pair sends few rows to one task; only
+    the hour of the first failure is compared instant by instant.
     """
     hours = positive_int(window_hours, 24, "window_hours")
     start = shift(to_instant(as_of), hours=-hours)
-    flagged = failed_logins(auth, as_of, hours, threshold, sort=False).alias("f")
-    ok = successes(auth).where(since("ts", start)).select("user_id", "source_ip", "ts").alias("s")
-    joined = flagged.join(
-        ok,
-        (F.col("f.user_id") == F.col("s.user_id"))
-        & (F.col("f.source_ip") == F.col("s.source_ip"))
-        & (F.col("s.ts") > F.col("f.first_failed_ts")),
-        "inner",
-    )
+    pair = ["user_id", "source_ip"]
+    hour = F.date_trunc("hour", "ts").alias("hour")
+    flagged = failed_logins(auth, as_of, hours, threshold, sort=False).select(
+        *pair, "failed_count", "first_failed_ts",
+        F.date_trunc("hour", "first_failed_ts").alias("first_hour"))
+    ok = successes(auth).where(since("ts", start))
+    hourly = ok.groupBy(*pair, hour).agg(F.min("ts").alias("ts"), F.count(F.lit(1)).alias("n"))
+    instants = ok.groupBy(*pair, hour, "ts").agg(F.count(F.lit(1)).alias("n"))
+    later = flagged.join(hourly, pair).where(F.col("hour") > F.col("first_hour"))
+    same = (flagged.join(instants.withColumnRenamed("hour", "first_hour"), [*pair, "first_hour"])
+            .where(F.col("ts") > F.col("first_failed_ts")))
+    found = [*pair, "failed_count", "first_failed_ts"]
     return (
-        joined.groupBy("f.user_id", "f.source_ip", "f.failed_count", "f.first_failed_ts")
-        .agg(F.min("s.ts").alias("first_success_ts"),
-             F.count(F.lit(1)).alias("successes_after"))
-        .select("user_id", "source_ip", "failed_count", "first_failed_ts",
-                "first_success_ts", "successes_after")
+        later.select(*found, "ts", "n").unionByName(same.select(*found, "ts", "n"))
+        .groupBy(*found)
+        .agg(F.min("ts").alias("first_success_ts"), F.sum("n").alias("successes_after"))
     )
 
 

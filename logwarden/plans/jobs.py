@@ -593,14 +593,15 @@ def detection_suite(spark: SparkSession, folder: str, as_of=None, output: str |
 
 def unified_alerts(spark: SparkSession, folder: str, as_of=None, output: str | None = None,
                    **params) -> DataFrame:
-    """Flagged rows of all detections in one alert table, appended per run."""
+    """Flagged rows of all detections in one alert table, appended once per instant and parameters."""
     t = _start(spark, as_of)
     store = _store(spark, "unified_alerts", output)
-    alerts = S.flagged_rows(_tables(spark, folder), t, _params(**params))
-    tag = t.isoformat()
-    store.append("alerts", alerts.withColumn("as_of", ts_lit(t)), tag)
+    chosen = _params(**params)
+    alerts = S.flagged_rows(_tables(spark, folder), t, chosen)
+    run = {"as_of": ts_lit(t), "parameters": F.lit(chosen.label())}
+    store.append("alerts", alerts.withColumns(run), f"{t.isoformat()} {chosen.label()}")
     stored = store.read("alerts")
-    return stored.where(stored["as_of"] == ts_lit(t)).drop("as_of")
+    return stored.where((stored["as_of"] == run["as_of"]) & (stored["parameters"] == run["parameters"])).drop(*run)
 
 
 def user_risk_summary(spark: SparkSession, folder: str, as_of=None, **params) -> DataFrame:

@@ -1,11 +1,10 @@
 """Event-time windowed counts over the log streams.
 
-Aggregation state is kept by Spark's stateful operators and evicted once
-the watermark (newest event time minus the allowed lateness) passes a
-window. Each micro-batch emits the windows it changed (update mode), and
-``foreachBatch`` merges them into a keyed result table once per batch id,
-so the table holds every window exactly once with its latest count,
-including windows still open when the input ends.
+Sliding windows are kept in Spark's stateful aggregation until the watermark
+(newest event time minus the allowed lateness) passes them. Only then are
+they final, emitted and added to the result table, once per batch id, so
+no stored row is ever rewritten. Windows still open when the input ends are
+read from the stream's state whenever the result is read.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from logwarden.sources.schemas import LOGIN_FAILED
 from logwarden.sources.session import prepare_session
 from logwarden.sources.store import TableStore
 from logwarden.sources.tables import empty_like
-from logwarden.streaming.common import checkpoint_dir, log_stream, run_available, upsert
+from logwarden.streaming.common import checkpoint_dir, log_stream, run_available
 
 WINDOW_COLUMNS = ["user_id", "source_ip", "window_start", "window_end", "failed_count",
                   "first_failed_ts", "last_failed_ts", "severity"]
@@ -44,11 +43,26 @@ def failed_login_windows(stream: DataFrame, window_hours=24, slide_minutes=60,
     )
 
 
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows of :func:`failed_login_windows` that its stream still holds open."""
+    return (
+        spark.read.format("statestore").load(checkpoint)
+        .select("key.user_id", "key.source_ip", F.col("key.window.start").alias("window_start"),
+                F.col("key.window.end").alias("window_end"), F.col("value.count").alias("failed_count"),
+                F.col("value.min").alias("first_failed_ts"), F.col("value.max").alias("last_failed_ts"))
+        .withColumn("severity", severity_band(F.col("failed_count")))
+    )
+
+
 def failed_login_windows_stream(spark: SparkSession, source_dir: str, output: str,
                                 window_hours=24, slide_minutes=60, threshold=5,
                                 lateness_days=3,
                                 max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Sliding-window failure counts over arriving auth logs; windows at threshold."""
+    """Sliding-window failure counts over arriving auth logs; windows at threshold.
+
+    The result holds the final windows and those still open, with their
+    counts so far.
+    """
     prepare_session(spark)
     n = positive_int(threshold, 5, "threshold")
     store = TableStore(spark, output)
@@ -56,13 +70,15 @@ def failed_login_windows_stream(spark: SparkSession, source_dir: str, output: st
                                               max_files_per_trigger),
                                    window_hours, slide_minutes, lateness_days)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        hits = batch.where(F.col("failed_count") >= n)
-        upsert(store, "windows", hits, ["user_id", "source_ip", "window_start"], str(batch_id))
-
-    run_available(windows.writeStream.outputMode("update").foreachBatch(merge),
-                  checkpoint_dir(output, "windows"))
-    return _read_or_empty(store, "windows", windows.schema)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.append("windows", batch.where(F.col("failed_count") >= n), str(batch_id))
+
+    checkpoint = checkpoint_dir(output, "windows")
+    run_available(windows.writeStream.outputMode("append").foreachBatch(add), checkpoint)
+    final = _read_or_empty(store, "windows", windows.schema)
+    if not store.paths("windows"):  # nothing has arrived, so there is no state
+        return final
+    return final.unionByName(open_windows(spark, checkpoint).where(F.col("failed_count") >= n))
 
 
 def _daily_totals(rows: DataFrame) -> DataFrame:
