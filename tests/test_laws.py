@@ -143,6 +143,14 @@ def test_unified_alerts_agree_with_the_risk_summary_and_append_once(spark, scrat
         assert per_detection[detection] == sum(r[column] for r in summary), detection
 
 
+def test_unified_alerts_keep_other_parameters_apart(spark, scratch_dir):
+    run = lambda **params: bag(jobs.unified_alerts(spark, data_dir("sf0.001"), as_of=AS_OF, output=scratch_dir, **params))
+    usual, every = run(), run(threshold=1)
+    failures = lambda rows: sum(n for row, n in rows.items() if row[0] == "failed_logins")
+    assert failures(every) > failures(usual)
+    assert run(threshold=5) == usual  # the default, written out
+
+
 def test_scheduled_runs_resume_without_redoing_hours(spark, scratch_dir):
     folder = data_dir("sf0.001")
     first = bag(jobs.scheduled_detection_runs(
