@@ -9,11 +9,12 @@ mean their defaults, and ``as_of`` falls back to the session setting
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.functions.timebounds import to_day, to_instant, ts_lit
+from logwarden.functions.timebounds import to_day, ts_lit
 from logwarden.operators import access as A
 from logwarden.operators import correlations as C
 from logwarden.operators import graphs as G
@@ -655,14 +656,6 @@ def unusual_volume_backfill(spark: SparkSession, folder: str, first_day=None, la
     return B.write_daily_findings(store, "unusual_data_volume", df, d0, d1)
 
 
-def _default_hours(spark: SparkSession, first_as_of, last_as_of, span_hours: int):
-    last = (to_instant(last_as_of) if last_as_of is not None
-            else resolve_as_of(spark, None).replace(minute=0, second=0, microsecond=0))
-    first = (to_instant(first_as_of) if first_as_of is not None
-             else last - dt.timedelta(hours=span_hours))
-    return first, last
-
-
 def merge_failed_login_findings(spark: SparkSession, folder: str, first_as_of=None,
                                 last_as_of=None, window_hours=None, threshold=None,
                                 output: str | None = None) -> DataFrame:
@@ -684,11 +677,19 @@ def merge_failed_login_findings(spark: SparkSession, folder: str, first_as_of=No
 def scheduled_detection_runs(spark: SparkSession, folder: str, first_as_of=None,
                              last_as_of=None, output: str | None = None,
                              **params) -> DataFrame:
-    """The suite at every whole hour of a period (by default the last 3 hours)."""
+    """The suite at every whole hour of a period.
+
+    By default the runs cover all three logs, up to the first hour that sees their last row.
+    """
     prepare_session(spark)
-    h0, h1 = _default_hours(spark, first_as_of, last_as_of, 3)
+    tables = _tables(spark, folder)
+    h0, h1 = first_as_of, last_as_of
+    if h0 is None or h1 is None:
+        logs = [df.select("ts") for df in tables.values() if "ts" in df.columns]
+        first, last = _log_span(reduce(DataFrame.unionByName, logs))
+        h0, h1 = h0 or first, h1 or last + dt.timedelta(hours=1)
     store = _store(spark, "scheduled_detection_runs", output)
-    return S.scheduled_runs(_tables(spark, folder), store, h0, h1, _params(**params))
+    return S.scheduled_runs(tables, store, h0, h1, _params(**params))
 
 
 # ---------------------------------------------------------------- graphs and models
