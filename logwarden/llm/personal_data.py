@@ -45,10 +45,6 @@ REWRITES = re.compile(
     rf"|(?P<plus>\bplus (?=(?:{_DIGITS})\b|[0-9]))"
     rf"|(?P<digit>\b(?:{_DIGITS})\b)"
     r"|(?P<glyph>[^\x00-ɏ])", re.IGNORECASE)
-# A text without any of these has nothing to rewrite into an identifier.
-SIGNS = re.compile(
-    rf"[\[({{<] ?(?:{AT}|@|{DOT}|\.) ?[\])}}>]| (?:{DOT}) |[Ͱ-ϿЀ-ԯ٠-٩۰-۹！-～]"
-    rf"|\b(?:{_DIGITS})(?:[ -](?:{_DIGITS}|[0-9])){{3}}", re.IGNORECASE)
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -90,9 +86,10 @@ def rewrite(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
     """The text without disguises, and where each stretch of it comes from.
 
     Stretches begin at the listed output positions; each is a source start and
-    end and whether it was copied character by character.
+    end and whether it was copied character by character. Neighbouring spelled
+    digits are joined to one number.
     """
-    parts, places, sources, size, copied = [], [], [], 0, 0
+    parts, places, sources, size, copied, spelled = [], [], [], 0, 0, False
 
     def put(part: str, start: int, end: int, same: bool) -> None:
         nonlocal size
@@ -110,9 +107,10 @@ def rewrite(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
                 continue
         else:
             new = {"at": "@", "dot": ".", "plus": "+"}.get(kind) or SPELLED[found.lower()]
-        put(text[copied:m.start()], copied, m.start(), True)
+        if not (spelled and kind == "digit" and text[copied:m.start()] in (" ", "-")):
+            put(text[copied:m.start()], copied, m.start(), True)
         put(new, m.start(), m.end(), False)
-        copied = m.end()
+        copied, spelled = m.end(), kind == "digit"
     put(text[copied:], copied, len(text), True)
     return "".join(parts), places, sources
 
@@ -123,8 +121,8 @@ def personal_spans(text: str) -> list[tuple[str, int, int, bool]]:
     A disguised one is left out where it overlaps a plain one of its kind.
     """
     found = [(*span, False) for span in identifiers(text)]
-    if SIGNS.search(text):
-        plain, places, sources = rewrite(text)
+    plain, places, sources = rewrite(text)
+    if plain != text:
 
         def source(position: int, end: bool) -> int:
             k = bisect_right(places, position) - 1
