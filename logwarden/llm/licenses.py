@@ -27,15 +27,23 @@ TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
      " associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as"
-     " published by the Free Software Foundation, either version 3 of the License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"
      " provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
+# The GNU licenses share their notices but for name and version; without a version the family is all that is stated.
+for _family, _name, _versions in [("GPL", "General", ("1", "2", "3")), ("LGPL", "Lesser General", ("2.1", "3")),
+                                  ("LGPL", "Library General", ("2",)), ("AGPL", "Affero General", ("3",))]:
+    _short = f"This work is licensed under the GNU {_name} Public License"
+    _long = (f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public License as"
+             " published by the Free Software Foundation")
+    TEMPLATES += [(_family, _short), (_family, _long)]
+    for _version in _versions:
+        _license = f"{_family}-{_version}" + ".0" * ("." not in _version)
+        TEMPLATES += [(_license, f"{_short}, version {_version}."), (_license, f"{_long}, version {_version} of the License"),
+                      (_license, f"{_long}, either version {_version} of the License")]
 
 
 def shingles(text: Column) -> Column:
@@ -67,17 +75,19 @@ def license_notices(docs: DataFrame, templates=None, containment: float = 0.8) -
     """One row per document and license it states: ``doc_id, license, containment, at_word``.
 
     ``containment`` is the largest share of a template's shingles found
-    together and ``at_word`` where the first such place begins. Whole texts
+    together and ``at_word`` where the first such place begins. Of the templates
+    that one place resembles, only the one with most shingles there counts, so a
+    notice isn't taken for that of a sibling license. Whole texts
     are scanned; NULL, empty and short texts state nothing. Templates are a short
     list of ``(license, text)`` and are sent to all executors.
     """
     bands = template_bands(docs.sparkSession, templates)
-    known = [[] for _ in range(BANDS)]
+    known = [set() for _ in range(BANDS)]
     longest = 0
     for row in bands.collect():
-        known[row["band"]].append(row["value"])
+        known[row["band"]].add(row["value"])
         longest = max(longest, len(row["parts"]))
-    hit = lambda a, b: reduce(lambda x, y: x | y, [band_value(a, b, k).isin(known[k]) for k in range(BANDS)])
+    hit = lambda a, b: reduce(lambda x, y: x | y, [band_value(a, b, k).isin(*known[k]) for k in range(BANDS)])
     hashed = docs.select("doc_id", shingles(F.col("text")).alias("_h"))
     flags = F.zip_with("_h", F.slice("_h", F.lit(2), F.greatest(F.size("_h"), F.lit(1))), hit)
     places = F.filter(F.transform(flags, lambda f, i: F.when(f, i)), lambda i: i.isNotNull())
@@ -88,7 +98,12 @@ def license_notices(docs: DataFrame, templates=None, containment: float = 0.8) -
     keyed = near.select("doc_id", "_at", "_near", F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"), band_value(F.col("_a"), F.col("_b"), b).alias("value"))
         for b in range(BANDS)])).alias("_k"))
-    share = F.size(F.array_intersect("parts", "_near")) / F.size("parts")
+    shared = F.size(F.array_intersect("parts", "_near"))
+    fit = F.struct(shared.alias("shared"), (shared / F.size("parts")).alias("share"), "license")
+    best = F.array_max("_fits")
     return (keyed.select("doc_id", "_at", "_near", "_k.band", "_k.value").join(F.broadcast(bands), ["band", "value"])
-            .select("doc_id", "license", share.alias("_share"), "_at").where(F.col("_share") >= containment)
-            .groupBy("doc_id", "license").agg(F.max("_share").alias("containment"), F.min("_at").alias("at_word")))
+            .select("doc_id", "_at", F.xxhash64("_near").alias("_text"), fit.alias("_fit")).where(F.col("_fit.share") >= containment)
+            .groupBy("doc_id", "_at", "_text").agg(F.collect_set("_fit").alias("_fits"))
+            .select("doc_id", "_at", F.explode(F.filter("_fits", lambda f: (f["shared"] == best["shared"]) & (
+                f["share"] == best["share"]))).alias("_fit"))
+            .groupBy("doc_id", "_fit.license").agg(F.max("_fit.share").alias("containment"), F.min("_at").alias("at_word")))
