@@ -79,9 +79,15 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
 
 def best_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """The three best piece sequences of every document."""
+    """The three best piece sequences of every document, and whether the best decodes to its text.
+
+    Pieces write blanks as ``▁``, so that character reads back as a blank.
+    """
     docs = _table(spark, folder, "documents")
-    return docs.select("doc_id", segmentation.encoding(docs).alias("_e")).select("doc_id", "_e.*")
+    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"), segmentation.encoding(docs).alias("_e")).select(
+        "doc_id", "_text", "_e.*")
+    same = segmentation.decoding(found) == F.translate("_text", segmentation.SPACE, " ")
+    return found.withColumn("round_trip", same).drop("_text")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -273,9 +274,15 @@ def decoding(docs: DataFrame, ids: str = "ids", model_path: str | None = None) -
     @F.arrow_udf("string")
     def decode(sequences: pa.Array) -> pa.Array:
         model = shared.value
-        spelled = {i: t.replace(SPACE, " ").encode() for i, t in enumerate(model.texts)}
+        spelled = dict(enumerate(t.replace(SPACE, " ").encode() for t in model.texts))
         spelled |= {i: bytes([b]) for b, i in enumerate(model.byte_ids)}
-        return pa.array([b"".join(map(spelled.__getitem__, s.as_py() or []))[1:].decode("utf-8", "replace") for s in sequences])
+        table, out = pa.array([spelled[i] for i in range(len(spelled))], pa.binary()), []
+        for start in range(0, len(sequences), 200):  # bounds the memory of the looked-up pieces
+            part = sequences.slice(start, 200)
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(part), 0).to_pylist()])
+            pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.take(part.flatten()))
+            out += [t[1:].decode("utf-8", "replace") for t in pc.binary_join(pieces, b"").to_pylist()]
+        return pa.array(out, pa.string())
 
     return decode(docs[ids])
 
