@@ -16,7 +16,9 @@ from logwarden.llm import (
     segmentation,
     token_counts,
     toxicity,
+    warc,
 )
+from logwarden.sources.session import new_run_folder
 from logwarden.sources.tables import table_path
 
 
@@ -100,3 +102,21 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), shingle_words=2)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages as WARC records, written to archives, made seekable and read back.
+
+    A response's size and digest are those of the payload found in the archive, a
+    revisit's are what its headers say about the payload it refers to.
+    """
+    archives = new_run_folder(spark, "warc")
+    warc.write_archives(warc.page_records(_table(spark, folder, "pages")), f"{archives}/compressed_whole")
+    read = warc.read_records(warc.normalise_archives(spark, f"{archives}/compressed_whole", f"{archives}/seekable"))
+    page = lambda identity: F.regexp_extract(identity, r"<urn:page:(-?\d+)>", 1).try_cast("bigint")
+    stored = F.col("record_type") == "response"
+    return read.select(
+        page("record_id").alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("bigint").alias("payload_bytes"),
+        F.when(stored, F.sha1("payload")).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))
