@@ -36,6 +36,8 @@ SPELLED = {word: str(digit) for names in (
     "null eins zwei drei vier fünf sechs sieben acht neun",
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve") for digit, word in enumerate(names.split())}
+# Letters that match s and i when case is ignored, though their lower case is another letter.
+OLD_LETTERS = str.maketrans("ſıİ", "sii")
 AT, DOT = "at|arroba|ät", "dot|punkt|point|punto"
 _DIGITS = "|".join(sorted(SPELLED, key=len, reverse=True))
 REWRITES = re.compile(
@@ -106,7 +108,7 @@ def rewrite(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
             if new == found or len(new) != 1:
                 continue
         else:
-            new = {"at": "@", "dot": ".", "plus": "+"}.get(kind) or SPELLED[found.lower()]
+            new = {"at": "@", "dot": ".", "plus": "+"}.get(kind) or SPELLED[found.translate(OLD_LETTERS).lower()]
         if not (spelled and kind == "digit" and text[copied:m.start()] in (" ", "-")):
             put(text[copied:m.start()], copied, m.start(), True)
         put(new, m.start(), m.end(), False)
