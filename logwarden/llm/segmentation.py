@@ -34,6 +34,7 @@ RESULT = ("struct<ids: array<int>, score: double, alternatives: array<struct<sco
 
 
 SHIFT = 21  # bits of a code point
+SLICE = 200_000  # bytes of text whose lattices a worker solves at once
 
 
 class PieceTrie:
@@ -180,7 +181,11 @@ class Segmenter:
         return ending, forward
 
     def search(self, segment: str) -> list[tuple[float, np.ndarray]]:
-        """The ``best`` best paths of one segment as ``(loss, ids)``, by backward A* search."""
+        """The ``best`` best paths of one segment as ``(loss, ids)``, by backward A* search.
+
+        Among equal estimates the newest path goes first, so a tie is followed to its
+        end before another one is begun.
+        """
         ending, forward = self.lattice(segment)
         heap, order, found = [(-forward[-1], 0, len(segment), 0.0, None)], 0, []
         while heap and len(found) < self.best:
@@ -196,7 +201,7 @@ class Segmenter:
                 order += 1
                 ids = (piece,) if piece is not None else [
                     self.byte_ids[b] for b in segment[start].encode("utf-8", "surrogatepass")]
-                heapq.heappush(heap, (-(own + score + forward[start]), order, start, own + score, (ids, path)))
+                heapq.heappush(heap, (-(own + score + forward[start]), -order, start, own + score, (ids, path)))
         return found
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, float, list]]:
@@ -262,7 +267,7 @@ def encoding(docs: DataFrame, text: str = "text", best: int = 3, model_path: str
     @F.arrow_udf(RESULT)
     def encode(texts: pa.Array) -> pa.Array:
         solver = segmenter(shared.value, best)
-        return _arrays([e for _, part in text_slices(texts) for e in solver.encode([t.decode("utf-8", "replace") for t in part])])
+        return _arrays([e for _, part in text_slices(texts, SLICE) for e in solver.encode([t.decode("utf-8", "replace") for t in part])])
 
     return encode(docs[text])
 

@@ -1,6 +1,7 @@
 """Segmentation, token counts and chat formatting: exact searches and round trips on made-up texts."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -92,3 +93,17 @@ def unescaped(text):
 def test_models_that_rewrite_texts_are_refused(tmp_path):
     with pytest.raises(Exception):
         pieces.load_pieces(str(tmp_path / "missing.model"))
+
+
+def test_ties_are_followed_to_their_end():
+    """A long word with very many equally good segmentations, and an empty table."""
+    solver = segmentation.Segmenter(pieces.load_pieces())
+    word = "qqq-" * 1000
+    started = time.perf_counter()
+    assert len(solver.search(word)) == 3
+    assert time.perf_counter() - started < 5
+
+
+def test_empty_table_has_no_segmentations_or_counts(docs):
+    empty = docs([])
+    assert empty.select(segmentation.encoding(empty), token_counts.token_count(empty)).collect() == []
