@@ -18,12 +18,16 @@ from logwarden.functions.timebounds import to_day, ts_lit
 from logwarden.operators import access as A
 from logwarden.operators import correlations as C
 from logwarden.operators import graphs as G
+from logwarden.operators import investigation as I
 from logwarden.operators import logins as L
 from logwarden.operators import models as M
+from logwarden.operators import networks as N
 from logwarden.operators import permissions as P
 from logwarden.operators import quality as Q
+from logwarden.operators import rights as R
 from logwarden.plans import backfill as B
 from logwarden.plans import suite as S
+from logwarden.plans import tuning as T
 from logwarden.sources import loaders as LD
 from logwarden.sources.schemas import LOG_TABLES
 from logwarden.sources.session import new_run_folder, prepare_session, resolve_as_of
@@ -319,6 +323,13 @@ def failed_logins_by_country(spark: SparkSession, folder: str, as_of=None,
                                       _read(spark, folder, "ip_geolocation"), t, window_hours)
 
 
+def login_address_countries(spark: SparkSession, folder: str, min_bits_v4=None, min_bits_v6=None) -> DataFrame:
+    """A country for every login address, from the narrowest network of known ones."""
+    prepare_session(spark)
+    return N.login_address_countries(_read(spark, folder, "auth_logs"), _read(spark, folder, "ip_geolocation"),
+                                     min_bits_v4, min_bits_v6)
+
+
 # ---------------------------------------------------------------- access analytics
 
 
@@ -578,6 +589,11 @@ def _params(**kwargs) -> S.DetectionParams:
     return S.DetectionParams(**kwargs)
 
 
+def suite_store(spark: SparkSession, root: str, as_of: dt.datetime) -> TableStore:
+    """Where the suite keeps the findings of one instant."""
+    return TableStore(spark, f"{root}/as_of={as_of:%Y%m%dT%H%M%S}")
+
+
 def detection_suite(spark: SparkSession, folder: str, as_of=None, output: str | None = None,
                     **params) -> DataFrame:
     """Run the five detections at one instant, store findings, count rows.
@@ -587,7 +603,7 @@ def detection_suite(spark: SparkSession, folder: str, as_of=None, output: str |
     """
     t = _start(spark, as_of)
     root = output or new_run_folder(spark, "detection_suite")
-    store = TableStore(spark, f"{root}/as_of={t:%Y%m%dT%H%M%S}")
+    store = suite_store(spark, root, t)
     S.write_findings(S.run_all(_tables(spark, folder), t, _params(**params), sort=False), store)
     return S.findings_report(store)
 
@@ -692,6 +708,61 @@ def scheduled_detection_runs(spark: SparkSession, folder: str, first_as_of=None,
     return S.scheduled_runs(tables, store, h0, h1, _params(**params))
 
 
+def threshold_tuning_report(spark: SparkSession, folder: str, thresholds=T.THRESHOLDS, multipliers=T.MULTIPLIERS) -> DataFrame:
+    """Alerts that each candidate setting would have raised over the whole logs."""
+    prepare_session(spark)
+    auth, access = _read(spark, folder, "auth_logs"), _read(spark, folder, "data_access_logs")
+    return T.threshold_tuning_report(auth, access, _default_days(auth, None, None), _default_days(access, None, None),
+                                     thresholds, multipliers)
+
+
+def user_tuned_alerts(spark: SparkSession, folder: str, as_of=None, settings: DataFrame | None = None) -> DataFrame:
+    """Alerts with limits of their own for each account, by default those its directory entry suggests."""
+    t = _start(spark, as_of)
+    if settings is None:
+        settings = T.directory_settings(_read(spark, folder, "users"))
+    return T.user_tuned_alerts(_tables(spark, folder), settings, t)
+
+
+# ---------------------------------------------------------------- investigation
+
+
+def incident_scope(spark: SparkSession, folder: str, as_of=None, window_hours=None, threshold=None,
+                   max_users_per_ip=None) -> DataFrame:
+    """Accounts an intruder may have reached after a guessed password."""
+    t = _start(spark, as_of)
+    return I.incident_scope(_read(spark, folder, "auth_logs"), _read(spark, folder, "data_access_logs"),
+                            _read(spark, folder, "user_permissions_audit"), t, window_hours, threshold, max_users_per_ip)
+
+
+def permission_change_evidence(spark: SparkSession, folder: str, as_of=None, lookback_days=None,
+                               window_hours=None) -> DataFrame:
+    """Recent permission changes with ticket, maintenance cover and the admin's last login."""
+    t = _start(spark, as_of)
+    return I.permission_change_evidence(_read(spark, folder, "user_permissions_audit"), _read(spark, folder, "maintenance_windows"),
+                                        _read(spark, folder, "auth_logs"), t, lookback_days, window_hours)
+
+
+def user_sessions(spark: SparkSession, folder: str, gap_minutes=None) -> DataFrame:
+    """Every account's sessions over all three logs."""
+    prepare_session(spark)
+    return I.user_sessions(_read(spark, folder, "auth_logs"), _read(spark, folder, "data_access_logs"),
+                           _read(spark, folder, "user_permissions_audit"), gap_minutes)
+
+
+def access_rights_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Who held which right from when to when."""
+    prepare_session(spark)
+    return R.access_rights_history(_read(spark, folder, "user_permissions_audit"))
+
+
+def access_rights_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """What accounts did while they held each right."""
+    prepare_session(spark)
+    return R.access_rights_usage(_read(spark, folder, "user_permissions_audit"), _read(spark, folder, "auth_logs"),
+                                 _read(spark, folder, "data_access_logs"))
+
+
 # ---------------------------------------------------------------- graphs and models
 
 

@@ -18,10 +18,12 @@ from pathlib import Path
 if __name__ == "__main__":  # spark-submit puts this file's folder on the path, not the library's
     sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwarden.plans import jobs
-from logwarden.plans.suite import DetectionParams
+from logwarden.plans.suite import DetectionParams, findings_report
+from logwarden.sources.session import new_run_folder, resolve_as_of
 
 PLACEHOLDER = re.compile(r"<[^<>]*>")
 
@@ -53,5 +55,20 @@ def main(argv: list[str]) -> int:
     return 0
 
 
+def command_report(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
+    """Run the command on a folder and count what it stored, one row per detection with its exit status.
+
+    A command that fails raises, since it has stored nothing that could be counted.
+    """
+    as_of = options.pop("as_of", None) or resolve_as_of(spark, None)
+    output = output or new_run_folder(spark, "run_detections")
+    argv = [folder, output, "--as-of", str(as_of)]
+    for name, value in options.items():
+        argv += ["--" + name.replace("_", "-"), "" if value is None else str(value)]
+    if status := main(argv):
+        raise RuntimeError(f"the command ended with status {status}")
+    return findings_report(jobs.suite_store(spark, output, resolve_as_of(spark, as_of))).withColumn("exit_status", F.lit(0))
+
+
 if __name__ == "__main__":
     sys.exit(main(sys.argv[1:]))

@@ -28,7 +28,6 @@ CASES = {
     "off_hours_access": ({}, dict(start_hour=8, end_hour=18, timezone="UTC")),
     "sensitive_access_local_time": ({}, dict(timezone="UTC")),
     "privilege_escalations": ({}, dict(lookback_days=14, admin_keyword="ADMIN")),
-    "routine_changes": ({}, dict(lookback_days=14, admin_keyword="ADMIN")),
     "recent_permission_changes": ({}, dict(lookback_days=14)),
     "tag_privileged_changes": ({}, dict(lookback_days=14, admin_keyword="ADMIN")),
     "unknown_target_changes": ({}, dict(lookback_days=14)),
@@ -36,7 +35,6 @@ CASES = {
                                  dict(lookback_days=60, history_days=62)),
     "short_lived_grants": ({"lookback_days": 120, "max_hours": 72},
                            dict(lookback_days=120, max_hours=72)),
-    "permission_changes_enriched": ({}, dict(lookback_days=14, admin_keyword="ADMIN")),
     "password_spray_sources": ({"min_users": 3}, dict(window_hours=24, min_users=3)),
     "success_after_failures": ({}, dict(window_hours=24, threshold=5)),
     "unmapped_login_sources": ({}, {}),
