@@ -178,10 +178,15 @@ class TableStore:
                         F.col("last.committed_at").alias("committed_at"),
                         F.col("last.info").alias("info")))
 
-    def read_partitioned(self, name: str, column: str, schema: T.StructType) -> DataFrame:
-        """Current rows of a partition-replaced table (the log is small)."""
+    def read_partitioned(self, name: str, column: str, schema: T.StructType,
+                         values: list[str] | None = None) -> DataFrame:
+        """Current rows of a partition-replaced table (the log is small).
+
+        With ``values`` only those partitions are read.
+        """
         live: dict[str, list[str]] = {}
-        for r in self.partitions(name).collect():
+        current = self.partitions(name)
+        for r in (current if values is None else current.where(F.col("tag").isin(values))).collect():
             live.setdefault(r["path"], []).append(r["tag"])
         parts = [self.spark.read.schema(schema).parquet(path)
                  .where(F.col(column).cast("string").isin(values))

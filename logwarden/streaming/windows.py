@@ -16,7 +16,7 @@ from logwarden.functions.exact import BYTES, as_bytes
 from logwarden.functions.params import positive_int
 from logwarden.operators.logins import severity_band
 from logwarden.sources.schemas import LOGIN_FAILED
-from logwarden.sources.session import prepare_session
+from logwarden.sources.session import cut_lineage, prepare_session
 from logwarden.sources.store import TableStore
 from logwarden.sources.tables import empty_like
 from logwarden.streaming.common import checkpoint_dir, log_stream, run_available
@@ -57,11 +57,12 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
 def failed_login_windows_stream(spark: SparkSession, source_dir: str, output: str,
                                 window_hours=24, slide_minutes=60, threshold=5,
                                 lateness_days=3,
-                                max_files_per_trigger: int | None = 1) -> DataFrame:
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Sliding-window failure counts over arriving auth logs; windows at threshold.
 
     The result holds the final windows and those still open, with their
-    counts so far.
+    counts so far. A trigger reads all files that have arrived: files read one by one
+    in another order than they were written would move the watermark past rows still to come.
     """
     prepare_session(spark)
     n = positive_int(threshold, 5, "threshold")
@@ -96,25 +97,31 @@ def daily_volume_stream(spark: SparkSession, source_dir: str, output: str,
     """Running bytes, accesses and sensitive accesses per user and UTC day.
 
     Each batch is summed per user and day and added to the stored totals, so
-    a row counts however late it arrives.
+    a row counts however late it arrives. Totals are stored by day, and a batch reads and
+    replaces only the days it has rows for.
     """
     prepare_session(spark)
     store = TableStore(spark, output)
     stream = log_stream(spark, "data_access_logs", source_dir, max_files_per_trigger)
     keys, sums = ["user_id", "day"], ["total_bytes", "access_count", "sensitive_count"]
+    schema = _daily_totals(empty_like(spark, "data_access_logs")).schema
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        if store.has_tag("daily_totals", str(batch_id)):
+        if store.has_tag("daily_batches", str(batch_id)):
             return
-        totals, paths = _daily_totals(batch), store.paths("daily_totals")
-        if paths:
-            stored = spark.read.parquet(*paths).select(*totals.columns)
-            totals = stored.unionByName(totals).groupBy(*keys).agg(
-                *[F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in sums])
-        store.replace_many({"daily_totals": store.write_version("daily_totals", totals)}, tag=str(batch_id))
+        totals = cut_lineage(_daily_totals(batch))
+        days = [r["day"] for r in totals.select("day").distinct().collect()]
+        stored = store.read_partitioned("daily_totals", "day", schema, [d.isoformat() for d in days])
+        merged = stored.select(*totals.columns).unionByName(totals).groupBy(*keys).agg(
+            *[F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in sums])
+        entries = [("daily_batches", "append", str(batch_id), "", None)]
+        if days:
+            path = store.write_version("daily_totals", merged, partition_by=["day"])
+            entries += [("daily_totals", "part", d.isoformat(), path, None) for d in days]
+        store.commit(entries)
 
     run_available(stream.writeStream.foreachBatch(add), checkpoint_dir(output, "daily_totals"))
-    return _read_or_empty(store, "daily_totals", _daily_totals(empty_like(spark, "data_access_logs")).schema)
+    return store.read_partitioned("daily_totals", "day", schema).select(*schema.fieldNames())
 
 
 def _read_or_empty(store: TableStore, name: str, schema) -> DataFrame:
