@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.functions.skew import join_groups
 from logwarden.llm.batches import Memo, text_slices
 from logwarden.operators.components import connected_components
 from logwarden.sources.session import cut_lineage
@@ -163,13 +164,29 @@ def _block_links(percent: int):
     return compare
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """Each document's rarest shingles as ``key, doc_id``, so many that linked documents have one in common.
+
+    Linked sets share at least ``percent`` per cent of the larger one. In one order of all
+    shingles, the rest of each set and one more shingle therefore must overlap. Pages that
+    look alike through a common frame share its frequent shingles only, and so never meet.
+    """
+    items = cut_lineage(sets.select("doc_id", F.explode("set").alias("key")))
+    frequency = cut_lineage(items.groupBy("key").agg(F.count(F.lit(1)).alias("_f")))
+    rest = F.floor(F.size("_s") * F.lit(100 - percent) / 100).cast("int") + 1
+    ordered = join_groups(items, frequency, ["key"], "_f").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("_f", "key"))).alias("_s"))
+    first = F.filter(F.slice("_s", F.lit(1), rest), lambda s: s["_f"] > 1)
+    return ordered.select("doc_id", F.explode(first).alias("_e")).select("_e.key", "doc_id")
+
+
 def _settle(members: DataFrame, sets: DataFrame, percent: int, block: int = 200) -> DataFrame:
     """Components over all linked documents that share a band key; ``members`` has ``key, doc_id, n``.
 
     First every key compares its members with one anchor, the smallest id,
-    which connects most near copies in linear work. Keys that still span
-    several components need all their documents compared. Those documents
-    fall into families, chained by common keys, and a family is cut
+    which connects most near copies in linear work. Documents of keys that still span
+    several components are compared with all that share one of their rarest
+    shingles. They fall into families, chained by such shingles, and a family is cut
     into blocks of about ``block`` documents. Each two blocks of a family meet
     in one task, which counts all intersections at once and returns only
     links that join two components. So no pair is left out, yet neither pairs
@@ -181,7 +198,8 @@ def _settle(members: DataFrame, sets: DataFrame, percent: int, block: int = 200)
              .select("a", F.col("doc_id").alias("b")).distinct())
     links = cut_lineage(_linked(pairs, sets, percent))
     labels = connected_components(links, "a", "b")
-    open_members = _spanning(members, labels)
+    unsettled = _spanning(members, labels).select("doc_id").distinct()
+    open_members = _spanning(_rarest(sets.join(unsettled, "doc_id", "left_semi"), percent), labels)
     if open_members.isEmpty():
         return labels
     heads = open_members.groupBy("key").agg(F.min("doc_id").alias("_head"))
