@@ -267,7 +267,8 @@ def encoding(docs: DataFrame, text: str = "text", best: int = 3, model_path: str
     @F.arrow_udf(RESULT)
     def encode(texts: pa.Array) -> pa.Array:
         solver = segmenter(shared.value, best)
-        return _arrays([e for _, part in text_slices(texts, SLICE) for e in solver.encode([t.decode("utf-8", "replace") for t in part])])
+        slices = [_arrays(solver.encode([t.decode("utf-8", "replace") for t in part])) for _, part in text_slices(texts, SLICE)]
+        return pa.concat_arrays(slices or [_arrays([])])
 
     return encode(docs[text])
 

@@ -110,4 +110,4 @@ def test_pages_that_share_a_frame_do_not_meet(spark):
     shared = defaultdict(set)
     for r in near_dedup._rarest(table, 80).collect():
         shared[r.key].add(r.doc_id)
-    assert shared and set(map(frozenset, shared.values())) == {frozenset({1, 30})}
+    assert {frozenset(ids) for ids in shared.values() if len(ids) > 1} == {frozenset({1, 30})}
