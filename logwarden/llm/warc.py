@@ -151,11 +151,12 @@ def _parse(record: bytes) -> dict:
             "payload_bytes": int(_headers(http.split(b"\r\n")[1:]).get("content-length", len(payload))), "payload": payload}
 
 
-def read_records(index: DataFrame, stretch: int = 64 << 20) -> DataFrame:
+def read_records(index: DataFrame, stretch: int = 16 << 20) -> DataFrame:
     """The records that an offset index lists, with their payloads.
 
     Archives are read in stretches of about ``stretch`` bytes, each by one task
-    that seeks to its records, so a large archive is read by many tasks.
+    that seeks to its records, so a large archive is read by many tasks. Their number
+    follows from the archives' size, as the index itself is too small to tell.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema, opened, file, held, size = _arrow_schema(RECORDS), None, None, [], 0
@@ -176,5 +177,7 @@ def read_records(index: DataFrame, stretch: int = 64 << 20) -> DataFrame:
             file.close()
         yield pa.RecordBatch.from_pylist(held, schema)
 
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = size // stretch + index.sparkSession.sparkContext.defaultParallelism
     places = index.select("archive", "offset", "length", F.floor(F.col("offset") / stretch).alias("_stretch"))
-    return places.repartition("archive", "_stretch").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS)
+    return places.repartition(tasks, "archive", "_stretch").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS)
