@@ -5,7 +5,9 @@ words that a document shares with an item are the seeds that pair the two up.
 Each pair is then tiled: again and again the longest match between unmarked
 words is found with a running Karp-Rabin hash and marked on both sides, until
 no match of ``MINIMUM`` words is left. The share of the item's words under tiles
-is its coverage, whatever order the passages stand in.
+is its coverage, whatever order the passages stand in. Scripts written without blanks
+are compared character by character, and an item of fewer than ``MINIMUM`` words
+is covered where it stands as a whole.
 """
 
 from __future__ import annotations
@@ -22,7 +24,11 @@ from pyspark.sql import functions as F
 from logwarden.llm.batches import Memo, text_slices
 
 MINIMUM = 5
+SHORTEST = 3  # words of an item; one or two words prove no leak
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+# Characters of scripts without blanks between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+WIDE = re.compile(rb"[\xe0-\xf4]")  # a character beyond two bytes
 BASE = 0x9E3779B97F4A7C15
 APART = -2  # word number that matches nothing, not even itself
 
@@ -32,6 +38,13 @@ def plain_word(word: bytes) -> str:
     return EDGES.sub("", word.decode("utf-8", "replace").lower())
 
 
+def split_words(text: bytes) -> list[bytes]:
+    """Words between blanks; characters of unspaced scripts are words of their own."""
+    if WIDE.search(text):
+        text = UNSPACED.sub(r" \g<0> ", text.decode("utf-8", "replace")).encode()
+    return text.split()
+
+
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """The polynomial hash of every window of ``length`` words."""
     n = max(len(words) - length + 1, 0)
@@ -97,10 +110,14 @@ class TestItems:
     def __init__(self, items: list[tuple[int, str]]):
         numbers: dict[str, int] = {}
         self.items = []
+        self.short: dict[int, dict[bytes, list[int]]] = {}  # by length: the words' numbers and the items that consist of them
         for item_id, text in items:
-            words = [w for w in map(plain_word, (text or "").encode("utf-8", "replace").split()) if w]
+            words = [w for w in map(plain_word, split_words((text or "").encode("utf-8", "replace"))) if w]
+            known = [numbers.setdefault(w, len(numbers)) for w in words]
             if len(words) >= MINIMUM:
-                self.items.append((item_id, [numbers.setdefault(w, len(numbers)) for w in words]))
+                self.items.append((item_id, known))
+            elif len(words) >= SHORTEST:
+                self.short.setdefault(len(words), {}).setdefault(np.array(known, np.int64).tobytes(), []).append(item_id)
         self.numbers = numbers
         pairs = [(h, n) for n, (_, words) in enumerate(self.items)
                  for h in set(window_hashes(np.array(words), MINIMUM).tolist())]
@@ -113,24 +130,34 @@ class TestItems:
         plain = plain_word(word)
         return self.numbers.get(plain, -1) if plain else APART
 
+    def whole(self, numbered: np.ndarray) -> list[tuple[int, float]]:
+        """The short items that stand in the text word for word."""
+        found = set()
+        for length, items in self.short.items():
+            if len(numbered) >= length:
+                windows = np.lib.stride_tricks.sliding_window_view(numbered, length)
+                for window in windows[(windows >= 0).all(axis=1)]:
+                    found.update(items.get(window.tobytes(), ()))
+        return [(item_id, 1.0) for item_id in found]
+
     def coverage(self, text: bytes, memo: Memo) -> list[tuple[int, float]]:
         """``(item_id, coverage)`` of every item that shares a seed with the text."""
-        words = text.split()
+        words = split_words(text)
         numbered = np.fromiter(map(memo.__getitem__, words), np.int64, len(words))
         numbered = numbered[numbered != APART]
         unknown = np.concatenate([[0], np.cumsum(numbered < 0)])
+        found = self.whole(numbered)
         if len(numbered) < MINIMUM or not len(self.seeds):
-            return []
+            return sorted(found)
         at = np.flatnonzero(unknown[MINIMUM:] == unknown[:-MINIMUM])
         if not len(at):
-            return []
+            return sorted(found)
         hashes = window_hashes(numbered, MINIMUM)[at]
         first, last = np.searchsorted(self.seeds, hashes), np.searchsorted(self.seeds, hashes, "right")
         places = defaultdict(list)
         for place, a, b in zip(at[last > first], first[last > first], last[last > first]):
             for owner in self.owners[a:b]:
                 places[owner].append(place)
-        found = []
         for owner, starts in places.items():
             item_id, test = self.items[owner]
             shared, end = [], 0  # only the words under seeds can lie under tiles
@@ -156,9 +183,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8)
     """For each text of ``docs`` the items it covers to at least ``threshold``: ``array<struct<item_id, coverage>>``.
 
     Every block of the benchmark is held against every whole text. NULL and
-    empty texts, and an empty benchmark, give empty arrays. Items of fewer
-    than five words are too common to prove a leak and are passed over, as are
-    items without id or text; repeated items appear once each.
+    empty texts, and an empty benchmark, give empty arrays. Items of one or two words are
+    too common to prove a leak and are passed over, as are items without id or text; repeated items appear once each.
     """
     def finder(block: TestItems) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(block)

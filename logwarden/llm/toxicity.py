@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.llm.batches import text_slices
@@ -208,24 +208,26 @@ def _calibrate(model: ToxicityModel, texts, toxic, langs, held: np.ndarray) -> N
             model.thresholds[lang] = float(best[np.abs(best - model.threshold).argmin()])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6000, max_chars: int = 8000,
+def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6000, max_chars: int = 30_000_000,
                    row_filter=None) -> ToxicityModel:
     """Fit the classifier on a bounded sample of labelled documents.
 
-    At most ``rows`` labelled texts of at most ``max_chars`` characters are
+    At most ``rows`` labelled texts, of any length but ``max_chars`` characters together, are
     fetched, half of them toxic where there are enough, chosen by a hash of
     the id. ``row_filter`` can reserve labelled rows for evaluation. Rows
     without id, text or label are not used; without any usable row every score is 0.5.
     """
     marked = labels.select("doc_id", F.col("toxic").alias("_toxic")).dropna().dropDuplicates(["doc_id"])
     texts = docs.select("doc_id", F.col("text").alias("_text"), F.col("lang").alias("_lang")).where(
-        F.col("doc_id").isNotNull() & F.col("_text").isNotNull() & (F.length("_text") <= max_chars))
+        F.col("doc_id").isNotNull() & F.col("_text").isNotNull())
     if row_filter is not None:
         marked = marked.where(row_filter)
-    usable = texts.select("doc_id").join(marked, "doc_id")
+    usable = texts.select("doc_id", F.length("_text").alias("_size")).join(marked, "doc_id")
     chosen = [usable.where(F.col("_toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2)
               for kind in (1, 0)]  # ids alone, so that no task sends more than a few bytes a row
-    picked = cut_lineage(chosen[0].unionByName(chosen[1]).distinct())
+    so_far = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)  # over the sample only
+    picked = cut_lineage(chosen[0].unionByName(chosen[1]).withColumn("_size", F.sum("_size").over(so_far))
+                         .where(F.col("_size") <= max_chars).select("doc_id", "_toxic").distinct())
     sample = sorted(texts.join(F.broadcast(picked), "doc_id").limit(rows).collect(), key=lambda r: (r["doc_id"], r["_text"]))
     shuffled = [sample[i] for i in np.random.default_rng(3).permutation(len(sample))]
     return fit([r["_text"] for r in shuffled], np.array([r["_toxic"] == 1 for r in shuffled], bool),
