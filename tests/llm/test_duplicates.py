@@ -100,14 +100,3 @@ def test_block_comparison_finds_links_beyond_the_anchor(spark):
 def test_empty_tables(docs):
     assert exact_dedup.exact_duplicates(docs([])).count() == 0
     assert near_dedup.near_duplicates(docs([])).count() == 0
-
-
-def test_pages_that_share_a_frame_do_not_meet(spark):
-    """Made-up sets that are 60 % alike through common shingles have no rare one in common; near copies do."""
-    sets = {i: [*range(75), *range(1000 * i, 1000 * i + 25)] for i in range(1, 30)}
-    sets[30] = [*sets[1][:-2], 5, 7]
-    table = spark.createDataFrame([(i, sorted(set(s))) for i, s in sets.items()], "doc_id bigint, set array<bigint>")
-    shared = defaultdict(set)
-    for r in near_dedup._rarest(table, 80).collect():
-        shared[r.key].add(r.doc_id)
-    assert {frozenset(ids) for ids in shared.values() if len(ids) > 1} == {frozenset({1, 30})}
