@@ -21,3 +21,15 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str,
     hot = rows.join(F.broadcast(large), keys)
     rest = rows.join(F.broadcast(large.select(*keys)), keys, "left_anti").join(groups, keys, how)
     return hot.unionByName(rest)
+
+
+def join_values(rows: DataFrame, values: DataFrame, key: str, copies: int = 32) -> DataFrame:
+    """All ``rows``, with the columns of ``values`` (one row per ``key``) where their key is listed.
+
+    For a table of values much smaller than the rows but without a size bound. Each value is
+    copied ``copies`` times and the rows are dealt among the copies by their content, so a
+    frequent or NULL key never sends all its rows to one task.
+    """
+    deal = F.pmod(F.xxhash64(*rows.columns), F.lit(copies)).cast("int")
+    copied = values.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return rows.withColumn("_deal", deal).join(copied, [key, "_deal"], "left").drop("_deal")

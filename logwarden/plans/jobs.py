@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.timebounds import to_day, ts_lit
 from logwarden.operators import access as A
+from logwarden.operators import attacks as AT
 from logwarden.operators import correlations as C
 from logwarden.operators import graphs as G
 from logwarden.operators import investigation as I
 from logwarden.operators import logins as L
 from logwarden.operators import models as M
 from logwarden.operators import networks as N
+from logwarden.operators import notifications as NT
 from logwarden.operators import permissions as P
 from logwarden.operators import quality as Q
 from logwarden.operators import rights as R
 from logwarden.plans import backfill as B
 from logwarden.plans import suite as S
 from logwarden.plans import tuning as T
+from logwarden.sources import accounts as AC
 from logwarden.sources import loaders as LD
 from logwarden.sources.schemas import LOG_TABLES
 from logwarden.sources.session import new_run_folder, prepare_session, resolve_as_of
@@ -576,6 +579,13 @@ def upsert_user_directory(spark: SparkSession, folder: str, output: str | None =
     return LD.merge_user_directory(spark, batch, store)
 
 
+def resolve_account_ids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write logs with odd account ids replaced by their directory accounts; the spellings found."""
+    prepare_session(spark)
+    logs = {name: _read(spark, folder, name) for name in LOG_TABLES}
+    return AC.resolve_account_ids(logs, _read(spark, folder, "users"), _store(spark, "resolve_account_ids", output))
+
+
 # ---------------------------------------------------------------- suites and replays
 
 
@@ -627,6 +637,12 @@ def user_risk_summary(spark: SparkSession, folder: str, as_of=None, **params) ->
     return S.user_risk_summary(S.flagged_rows(_tables(spark, folder), t, _params(**params)))
 
 
+def alert_notifications(spark: SparkSession, folder: str, as_of=None, quiet_hours=None, **params) -> DataFrame:
+    """The alerts of all detections, reported once per account and quiet period."""
+    t = _start(spark, as_of)
+    return NT.alert_notifications(S.flagged_rows(_tables(spark, folder), t, _params(**params)), quiet_hours)
+
+
 def _log_span(log: DataFrame) -> tuple[dt.datetime, dt.datetime]:
     """The first and last instant of a log; the evaluation instant twice if it has none."""
     first, last = log.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
@@ -763,6 +779,13 @@ def access_rights_usage(spark: SparkSession, folder: str) -> DataFrame:
                                  _read(spark, folder, "data_access_logs"))
 
 
+def coordinated_login_attacks(spark: SparkSession, folder: str, as_of=None, lookback_days=None, min_targets=None,
+                              min_overlap=None) -> DataFrame:
+    """Addresses that fail on largely the same accounts."""
+    t = _start(spark, as_of)
+    return AT.coordinated_login_attacks(_read(spark, folder, "auth_logs"), t, lookback_days, min_targets, min_overlap)
+
+
 # ---------------------------------------------------------------- graphs and models
 
 

@@ -178,7 +178,7 @@ class TableStore:
                         F.col("last.committed_at").alias("committed_at"),
                         F.col("last.info").alias("info")))
 
-    def read_partitioned(self, name: str, column: str, schema: T.StructType,
+    def read_partitioned(self, name: str, column: str, schema: T.StructType | str,
                          values: list[str] | None = None) -> DataFrame:
         """Current rows of a partition-replaced table (the log is small).
 

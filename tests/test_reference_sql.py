@@ -73,6 +73,7 @@ CASES = {
     "load_permission_audit": ({}, {}),
     "load_users": ({}, {}),
     "load_ip_geolocation": ({}, {}),
+    "resolve_account_ids": ({}, {}),
     "load_all_tables": ({}, {}),
     "dedupe_logs": ({}, {}),
     "write_clustered_logs": ({}, {}),
