@@ -21,34 +21,65 @@ MASKS = [(band * 0x9E3779B97F4A7C15) % 2 ** 64 - 2 ** 63 for band in range(1, BA
 
 # Standard notices by which works state their license.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the"
      " License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
      " associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"
      " provided that the following conditions are met"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+     " hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
+# Names of licenses as one-line statements give them, after "licensed under" and the like.
+NAMES = [
+    ("MIT", "the MIT License"), ("ISC", "the ISC License"), ("BSD", "the BSD License"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"), ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("Apache-2.0", "the Apache License, Version 2.0"), ("Apache-2.0", "the Apache License 2.0"), ("Apache-2.0", "the Apache 2.0 License"),
+    ("MPL-2.0", "the Mozilla Public License 2.0"), ("MPL-2.0", "the Mozilla Public License, version 2.0"),
+    ("EPL-2.0", "the Eclipse Public License 2.0"), ("BSL-1.0", "the Boost Software License 1.0"),
+    ("BSL-1.0", "the Boost Software License, Version 1.0"),
+]
+# Identifiers that follow "SPDX-License-Identifier:".
+IDENTIFIERS = [
+    "0BSD", "AGPL-3.0", "Apache-1.1", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "CDDL-1.0",
+    "EPL-1.0", "EPL-2.0", "EUPL-1.2", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MIT-0", "MPL-1.1", "MPL-2.0",
+    "Unlicense", "Zlib",
+]
+# Creative Commons licenses: the elements of a license in its short and its full name.
+_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+for _elements, _name in _COMMONS.items():
+    for _version in ("2.0", "3.0", "4.0"):
+        _license = f"CC-{_elements}-{_version}"
+        IDENTIFIERS.append(_license)
+        NAMES += [(_license, f"CC {_elements} {_version}"), (_license, f"a Creative Commons {_name} {_version}"),
+                  (_license, f"the Creative Commons {_name} {_version}")]
+TEMPLATES += [(_license, f"{_verb} under {_name}") for _license, _name in NAMES
+              for _verb in ("licensed", "released", "distributed", "available")]
+TEMPLATES += [(_license, f"SPDX-License-Identifier: {_license}") for _license in IDENTIFIERS]
 # The GNU licenses share their notices but for name and version; without a version the family is all that is stated.
 for _family, _name, _versions in [("GPL", "General", ("1", "2", "3")), ("LGPL", "Lesser General", ("2.1", "3")),
                                   ("LGPL", "Library General", ("2",)), ("AGPL", "Affero General", ("3",))]:
-    _short = f"This work is licensed under the GNU {_name} Public License"
+    _short = f"licensed under the GNU {_name} Public License"
     _long = (f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public License as"
              " published by the Free Software Foundation")
     TEMPLATES += [(_family, _short), (_family, _long)]
     for _version in _versions:
         _license = f"{_family}-{_version}" + ".0" * ("." not in _version)
-        TEMPLATES += [(_license, f"{_short}, version {_version}."), (_license, f"{_long}, version {_version} of the License"),
+        TEMPLATES += [(_license, f"{_short}, version {_version}."), (_license, f"{_short} v{_version}"),
+                      (_license, f"{_long}, version {_version} of the License"),
                       (_license, f"{_long}, either version {_version} of the License")]
 
 
 def shingles(text: Column) -> Column:
-    """Hashes of all runs of five lower-cased words, in order; shorter texts have none."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Hashes of all runs of five lower-cased words, in order; shorter texts have none.
+
+    The tag before an SPDX identifier counts as five words, so one-word identifiers fill a run too.
+    """
+    tagged = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("spdx-license-identifier:"), F.lit("spdx license identifier stated here "))
+    words = F.filter(F.split(tagged, r"[^\p{L}\p{N}]+"), lambda w: w != "")
     hashed = lambda w: F.transform(
         F.sequence(F.lit(0), F.size(w) - WORDS), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(WORDS)]))
     # the one-element array computes the words once for all that follows
@@ -98,7 +129,9 @@ def license_notices(docs: DataFrame, templates=None, containment: float = 0.8) -
     keyed = near.select("doc_id", "_at", "_near", F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"), band_value(F.col("_a"), F.col("_b"), b).alias("value"))
         for b in range(BANDS)])).alias("_k"))
-    shared = F.size(F.array_intersect("parts", "_near"))
+    # the stretch in which a copy of this template around the place must lie
+    begin = F.greatest(F.least("_at", F.lit(longest)) - F.size("parts"), F.lit(0))
+    shared = F.size(F.array_intersect("parts", F.slice("_near", begin + 1, 2 * F.size("parts") + 2)))
     fit = F.struct(shared.alias("shared"), (shared / F.size("parts")).alias("share"), "license")
     best = F.array_max("_fits")
     return (keyed.select("doc_id", "_at", "_near", "_k.band", "_k.value").join(F.broadcast(bands), ["band", "value"])
