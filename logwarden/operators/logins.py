@@ -177,19 +177,23 @@ def top_failed_users(auth: DataFrame, as_of=None, window_hours=24, k=20) -> Data
 
 
 def hourly_auth_activity(auth: DataFrame) -> DataFrame:
-    """Login attempts per UTC hour and stored event type, for health monitoring."""
+    """Login attempts per UTC hour and stored event type, for health monitoring.
+
+    Users and addresses are counted apart, each from its own distinct values per hour: two
+    narrow groupings are smaller than one by user and address, which hardly removes a row.
+    """
     require_utc_session(auth)
-    pairs = (auth.where(F.col("ts").isNotNull())
-             .groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "event_type", "user_id", "source_ip")
-             .agg(F.count(F.lit(1)).alias("_n")))
-    return (
-        pairs.groupBy("hour_start", "event_type")
-        .agg(
-            F.sum("_n").alias("attempts"),
-            F.count_distinct("user_id").alias("distinct_users"),
-            F.count_distinct("source_ip").alias("distinct_ips"),
-        )
-    )
+    keys = ["hour_start", "event_type"]
+    logins = auth.where(F.col("ts").isNotNull()).withColumn("hour_start", F.date_trunc("hour", "ts"))
+    none = F.lit(0).cast("bigint")
+
+    def distinct(column: str) -> DataFrame:
+        return logins.groupBy(*keys, F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n")).groupBy(*keys)
+
+    users = distinct("user_id").agg(F.sum("_n").alias("attempts"), F.count("_value").alias("distinct_users")).withColumn("distinct_ips", none)
+    addresses = distinct("source_ip").agg(F.count("_value").alias("distinct_ips")).withColumns({"attempts": none, "distinct_users": none})
+    return users.unionByName(addresses).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("attempts", "distinct_users", "distinct_ips")])
 
 
 def approx_distinct_users_per_ip(auth: DataFrame, rsd: float = 0.01) -> DataFrame:

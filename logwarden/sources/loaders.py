@@ -272,18 +272,19 @@ def repeat_report(grouped: dict[str, DataFrame]) -> DataFrame:
 def dedupe_logs(spark: SparkSession, raw_paths: dict[str, str], store: TableStore) -> DataFrame:
     """Publish one deduplicated copy per log and report repeats per day.
 
-    One grouping per log feeds both the copy (partitioned by the UTC day of
-    ``ts``) and the report; the partial aggregate absorbs a row repeated
-    millions of times.
+    The copy (partitioned by the UTC day of ``ts``) keeps in ``copies`` how often each
+    row occurred, and the report reads that column, so every log is grouped
+    once. The partial aggregate absorbs a row repeated millions of times. One
+    commit publishes all copies.
     """
-    grouped = {}
+    paths, grouped = {}, {}
     for name in LOG_TABLES:
-        g = dedupe(read_table(spark, name, raw_paths[name]))
-        copy = g.drop("copies").withColumn("event_date", F.to_date("ts"))
+        copy = dedupe(read_table(spark, name, raw_paths[name])).withColumn("event_date", F.to_date("ts"))
         path = store.write_version(name + "_distinct", copy, partition_by=["event_date"],
                                    sort_by=SORT_KEYS[name])
-        store.replace_many({name + "_distinct": path})
-        grouped[name] = g
+        paths[name + "_distinct"] = path
+        grouped[name] = spark.read.schema(copy.schema).parquet(path)
+    store.replace_many(paths)
     return repeat_report(grouped)
 
 
