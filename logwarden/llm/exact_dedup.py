@@ -50,7 +50,7 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.concatenate([[True], changed]))
         sizes = np.add.reduceat(batch.column("group_size").to_numpy(), starts)
         merged = batch.take(pa.array(starts))
-        merged = merged.set_column(2, "group_size", pa.array(sizes))
+        merged = merged.set_column(2, batch.schema.field("group_size"), pa.array(sizes))  # keeps the schema of later batches
         held = merged.slice(merged.num_rows - 1)
         yield merged.slice(0, merged.num_rows - 1)
     if held is not None:

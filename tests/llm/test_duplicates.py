@@ -56,6 +56,17 @@ def test_merge_of_many_runs(docs):
     assert sorted((r.keep_id, r.group_size) for r in merged) == [(i, len(range(i, 200, 7))) for i in range(7)]
 
 
+def test_copies_across_batches(spark, docs):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "10")
+    try:
+        found = exact_dedup.exact_duplicates(docs([(i, str(i % 7)) for i in range(200)]).coalesce(1)).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in found) == [(i, i % 7, len(range(i % 7, 200, 7))) for i in range(200)]
+
+
 def brute_components(rows, size, percent):
     sets = defaultdict(list)
     for i, t in rows:
