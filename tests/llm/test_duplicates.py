@@ -6,6 +6,8 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import pytest
+
 from logwarden.llm import exact_dedup, near_dedup
 
 ODD_ROWS = [(901, None), (902, ""), (903, " \t\n"), (904, "one"), (905, "ONE"), (None, "one"), (None, None), (904, "one")]
@@ -56,17 +58,25 @@ def test_merge_of_many_runs(docs):
     assert sorted((r.keep_id, r.group_size) for r in merged) == [(i, len(range(i, 200, 7))) for i in range(7)]
 
 
-def test_copies_across_batches(spark, docs):
+@pytest.fixture
+def small_batches(spark):
     size = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(size)
     spark.conf.set(size, "10")
-    try:
-        found = exact_dedup.exact_duplicates(docs([(i, str(i % 7)) for i in range(200)]).coalesce(1)).collect()
-    finally:
-        spark.conf.set(size, before)
+    yield
+    spark.conf.set(size, before)
+
+
+def test_copies_across_batches(docs, small_batches):
+    found = exact_dedup.exact_duplicates(docs([(i, str(i % 7)) for i in range(200)]).coalesce(1)).collect()
     assert sorted((r.doc_id, r.keep_id, r.group_size) for r in found) == [(i, i % 7, len(range(i % 7, 200, 7))) for i in range(200)]
 
 
+def test_one_row_stays_across_batches(docs, small_batches):
+    left = exact_dedup.without_exact_duplicates(docs([(i, str(i % 7)) for i in range(200)]).coalesce(1)).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(i, str(i)) for i in range(7)]
+
+
 def brute_components(rows, size, percent):
     sets = defaultdict(list)
     for i, t in rows:
