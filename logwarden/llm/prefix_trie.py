@@ -180,7 +180,9 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         F.col("x").alias("px"), F.col("y").alias("py"), F.col("conv_id").alias("parent_conv_id"), F.col("n_children").alias("_size"))
     facts = ["conv_id", "depth", "n_convs", "n_children", "n_leaves", "saved_bytes", "ends_sha256"]
     hanging = nodes.select(*PARENT, *facts).unionByName(alone.where("_below_shared").select(*PARENT, *facts))
-    found = join_groups(hanging, parents, PARENT, "_size", "left").select(*facts, "parent_conv_id").unionByName(
+    # A node that the sketch only took for shared may hang on one of its conversation's own nodes.
+    parent = F.coalesce("parent_conv_id", F.when(F.col("depth") > 0, F.col("conv_id"))).alias("parent_conv_id")
+    found = join_groups(hanging, parents, PARENT, "_size", "left").select(*facts, parent).unionByName(
         alone.where(~F.col("_below_shared")).select(*facts, F.col("conv_id").alias("parent_conv_id")))
     return found.select("conv_id", "depth", "parent_conv_id", *(F.col(c).cast("bigint").alias(c) for c in facts[2:6]),
                         "ends_sha256")

@@ -50,6 +50,12 @@ def test_full_sketch_changes_nothing(spark, monkeypatch):
     assert found(spark, conversations) == expected(conversations)
 
 
+def test_partly_full_sketch_keeps_parents(spark, monkeypatch):
+    conversations = {c: [("u", f"{c} {i}") for i in range(5)] for c in range(60)}  # made up for the test
+    monkeypatch.setattr(prefix_trie, "count_sketch", lambda prefixes: count_sketch(prefixes, most_cells=256))
+    assert found(spark, conversations) == expected(conversations)
+
+
 def test_copies_of_one_long_conversation(spark):
     turns = [("u" if i % 2 else "a", f"turn {i}") for i in range(200)]  # made up for the test
     assert found(spark, {1: turns, 2: turns, 3: turns[:150]}) == expected({1: turns, 2: turns, 3: turns[:150]})
