@@ -9,6 +9,8 @@ account holding a large share of all failures.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,13 +201,17 @@ def hourly_auth_activity(auth: DataFrame) -> DataFrame:
 def approx_distinct_users_per_ip(auth: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct failing accounts per address over the whole log.
 
-    HyperLogLog++ sketches merge map-side, so a gateway address seen by
-    millions of accounts costs one fixed-size sketch per partition.
+    HyperLogLog sketches merge map-side, so a gateway address seen by
+    millions of accounts costs one fixed-size sketch per partition. An address
+    with few accounts has a sketch of a few bytes. ``rsd`` is the relative
+    standard deviation allowed.
     """
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.106 / rsd))))  # as a power of two
+    account = F.concat(F.lit("u"), "user_id")  # a sketch would skip an empty name
     return (
         auth.where(F.col("event_type") == LOGIN_FAILED)
         .groupBy("source_ip")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"),
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(account, registers)).alias("approx_users"),
              F.count(F.lit(1)).alias("failed_count"))
     )
 

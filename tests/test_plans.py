@@ -76,3 +76,8 @@ def test_columns_are_pruned(spark):
     assert schemas and all("bytes_transferred" not in s for s in schemas)
     schemas = scan_lines(plan(run(spark, "failed_logins")), "ReadSchema")
     assert schemas and all("event_type" in s for s in schemas)
+
+
+def test_distinct_users_need_no_fixed_buffer_per_address(spark):
+    text = plan(run(spark, "approx_distinct_users_per_ip"))
+    assert "ObjectHashAggregate" in text and "approx_count_distinct" not in text
