@@ -1,15 +1,19 @@
 """Event-time windowed counts over the log streams.
 
-Sliding windows are kept in Spark's stateful aggregation until the watermark
-(newest event time minus the allowed lateness) passes them. Only then are
-they final, emitted and added to the result table, once per batch id, so
-no stored row is ever rewritten. Windows still open when the input ends are
-read from the stream's state whenever the result is read.
+Sliding windows overlap, so a failure lies in many of them. The stream therefore
+counts failures in panes, the short stretches that windows are made of. Panes are
+kept in Spark's stateful aggregation until the watermark (newest event time minus
+the allowed lateness) passes them. Only then are they final and stored, and with
+them the windows that they complete, once per batch id, so no stored row is ever
+rewritten. Windows still open when the input ends are put together from the
+latest stored panes and the stream's state whenever the result is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwarden.functions.exact import BYTES, as_bytes
@@ -25,32 +29,49 @@ WINDOW_COLUMNS = ["user_id", "source_ip", "window_start", "window_end", "failed_
                   "first_failed_ts", "last_failed_ts", "severity"]
 
 
-def failed_login_windows(stream: DataFrame, window_hours=24, slide_minutes=60,
-                         lateness_days=3) -> DataFrame:
-    """Failures per (user, address, sliding window) with a watermark."""
-    hours = positive_int(window_hours, 24, "window_hours")
-    slide = positive_int(slide_minutes, 60, "slide_minutes")
+_BEGINNING = -62_000_000_000_000_000  # microseconds; earlier than any log
+
+
+def failed_login_panes(stream: DataFrame, pane_minutes: int, lateness_days=3) -> DataFrame:
+    """Failures per (user, address, pane) with a watermark."""
     late = positive_int(lateness_days, 3, "lateness_days")
     return (
         stream.where((F.col("event_type") == LOGIN_FAILED) & F.col("ts").isNotNull())
         .withWatermark("ts", f"{late} days")
-        .groupBy("user_id", "source_ip", F.window("ts", f"{hours} hours", f"{slide} minutes"))
-        .agg(F.count(F.lit(1)).alias("failed_count"), F.min("ts").alias("first_failed_ts"),
-             F.max("ts").alias("last_failed_ts"))
-        .select("user_id", "source_ip", F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"), "failed_count", "first_failed_ts",
-                "last_failed_ts", severity_band(F.col("failed_count")).alias("severity"))
+        .groupBy("user_id", "source_ip", F.window("ts", f"{pane_minutes} minutes"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .select("user_id", "source_ip", F.col("window.start").alias("pane_start"), F.col("window.end").alias("pane_end"),
+                "n", "first_ts", "last_ts")
     )
 
 
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The windows of :func:`failed_login_windows` that its stream still holds open."""
+def open_panes(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The panes of :func:`failed_login_panes` that its stream still holds open."""
     return (
         spark.read.format("statestore").load(checkpoint)
-        .select("key.user_id", "key.source_ip", F.col("key.window.start").alias("window_start"),
-                F.col("key.window.end").alias("window_end"), F.col("value.count").alias("failed_count"),
-                F.col("value.min").alias("first_failed_ts"), F.col("value.max").alias("last_failed_ts"))
-        .withColumn("severity", severity_band(F.col("failed_count")))
+        .select("key.user_id", "key.source_ip", F.col("key.window.start").alias("pane_start"),
+                F.col("key.window.end").alias("pane_end"), F.col("value.count").alias("n"),
+                F.col("value.min").alias("first_ts"), F.col("value.max").alias("last_ts"))
+    )
+
+
+def windows_of_panes(panes: DataFrame, hours: int, slide: int, threshold: int) -> DataFrame:
+    """The sliding windows with at least ``threshold`` failures.
+
+    A pane is copied into its windows only if the panes less than a window away
+    hold enough failures for some window to reach the threshold.
+    """
+    reach = hours * 3600 - 1
+    near = Window.partitionBy("user_id", "source_ip").orderBy(F.unix_seconds("pane_start")).rangeBetween(-reach, reach)
+    return (
+        panes.withColumn("_near", F.sum("n").over(near)).where(F.col("_near") >= threshold)
+        .groupBy("user_id", "source_ip", F.window("pane_start", f"{hours} hours", f"{slide} minutes"))
+        .agg(F.sum("n").alias("failed_count"), F.min("first_ts").alias("first_failed_ts"),
+             F.max("last_ts").alias("last_failed_ts"))
+        .where(F.col("failed_count") >= threshold)
+        .select("user_id", "source_ip", F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"), "failed_count", "first_failed_ts",
+                "last_failed_ts", severity_band(F.col("failed_count")).alias("severity"))
     )
 
 
@@ -66,20 +87,39 @@ def failed_login_windows_stream(spark: SparkSession, source_dir: str, output: st
     """
     prepare_session(spark)
     n = positive_int(threshold, 5, "threshold")
+    hours = positive_int(window_hours, 24, "window_hours")
+    slide = positive_int(slide_minutes, 60, "slide_minutes")
     store = TableStore(spark, output)
-    windows = failed_login_windows(log_stream(spark, "auth_logs", source_dir,
-                                              max_files_per_trigger),
-                                   window_hours, slide_minutes, lateness_days)
+    panes = failed_login_panes(log_stream(spark, "auth_logs", source_dir, max_files_per_trigger),
+                               math.gcd(hours * 60, slide), lateness_days)
+    instant = lambda micros: F.timestamp_micros(F.lit(micros))
+
+    def final_until() -> int:
+        """The end of the latest final pane; windows that end by then are stored."""
+        return max([int(r["info"]) for r in store.tags("windows").select("info").collect()], default=_BEGINNING)
+
+    def windows_after(end: int, more: DataFrame) -> DataFrame:
+        """The windows that end after ``end``, from the stored panes and ``more``."""
+        recent = store.read("panes", panes.schema).where(F.col("pane_start") > instant(end - hours * 3_600_000_000))
+        return windows_of_panes(recent.unionByName(more), hours, slide, n).where(F.col("window_end") > instant(end))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        store.append("windows", batch.where(F.col("failed_count") >= n), str(batch_id))
+        tag = str(batch_id)
+        if store.has_tag("windows", tag):
+            return
+        path, before = store.write_version("panes", batch), final_until()
+        added = spark.read.schema(panes.schema).parquet(path)
+        newest = added.agg(F.max(F.unix_micros("pane_end"))).first()[0]
+        until = before if newest is None else max(before, newest)
+        final = windows_after(before, added).where(F.col("window_end") <= instant(until))
+        store.commit([("panes", "append", tag, path, None),
+                      ("windows", "append", tag, store.write_version("windows", final), str(until))])
 
     checkpoint = checkpoint_dir(output, "windows")
-    run_available(windows.writeStream.outputMode("append").foreachBatch(add), checkpoint)
-    final = _read_or_empty(store, "windows", windows.schema)
+    run_available(panes.writeStream.outputMode("append").foreachBatch(add), checkpoint)
     if not store.paths("windows"):  # nothing has arrived, so there is no state
-        return final
-    return final.unionByName(open_windows(spark, checkpoint).where(F.col("failed_count") >= n))
+        return windows_of_panes(spark.createDataFrame([], panes.schema), hours, slide, n)
+    return store.read("windows").select(*WINDOW_COLUMNS).unionByName(windows_after(final_until(), open_panes(spark, checkpoint)))
 
 
 def _daily_totals(rows: DataFrame) -> DataFrame:
@@ -122,10 +162,3 @@ def daily_volume_stream(spark: SparkSession, source_dir: str, output: str,
 
     run_available(stream.writeStream.foreachBatch(add), checkpoint_dir(output, "daily_totals"))
     return store.read_partitioned("daily_totals", "day", schema).select(*schema.fieldNames())
-
-
-def _read_or_empty(store: TableStore, name: str, schema) -> DataFrame:
-    paths = store.paths(name)
-    if paths:
-        return store.spark.read.parquet(*paths).select(*schema.fieldNames())
-    return store.spark.createDataFrame([], schema)
