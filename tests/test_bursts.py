@@ -17,6 +17,8 @@ import pytest
 from logwarden.functions.intervals import merge_close_intervals
 from logwarden.operators import logins as L
 from logwarden.sources.schemas import SCHEMAS
+from logwarden.sources.store import TableStore
+from logwarden.streaming.sessions import merge_stored, process_batch
 
 T0 = dt.datetime(2024, 3, 1, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -111,3 +113,15 @@ def test_long_pieces_reaching_over_buckets_are_merged(spark):
                                     3_600_000_000))
     want = Counter({("a", "x", T0, T0 + 5 * h, 4): 1, ("a", "x", T0 + 7 * h, T0 + 7 * h, 1): 1})
     assert got == as_naive(want)
+
+
+def test_a_batch_stores_only_its_own_pieces(spark, scratch_dir):
+    """Two made-up batches with one failure each, ten minutes apart around midnight."""
+    store = TableStore(spark, scratch_dir)
+    for tag, ts in (("0", "2024-01-01 23:55:00"), ("1", "2024-01-02 00:05:00")):
+        batch = spark.sql(f"SELECT 'ana' user_id, '10.0.0.1' source_ip, 'LOGIN_FAILED' event_type, timestamp'{ts}' ts")
+        process_batch(store, batch, tag, 30)
+        process_batch(store, batch, tag, 30)  # replayed
+    assert [spark.read.parquet(path).count() for path in store.paths("bursts")] == [1, 1]
+    merge_stored(store, 30)
+    assert [r.n for r in store.read("bursts").collect()] == [2]
