@@ -6,9 +6,11 @@ from collections import Counter
 
 from logwarden.operators.access import daily_volume_zscores
 from logwarden.operators.logins import dormant_account_logins, rolling_failed_counts
-from logwarden.plans.backfill import merge_failed_login_findings
+from logwarden.plans.backfill import daily_volume_parts, merge_failed_login_findings
 from logwarden.sources.schemas import SCHEMAS
 from logwarden.sources.store import TableStore
+from logwarden.sources.tables import read_table, table_path
+from testtables import data_dir
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 HOUR = dt.timedelta(hours=1)
@@ -61,3 +63,9 @@ def test_zscores_keep_days_without_user(spark):
     schema = SCHEMAS["data_access_logs"]
     log = spark.createDataFrame([tuple(r.get(n) for n in schema.fieldNames()) for r in rows], schema)
     assert daily_volume_zscores(log).count() == 1
+
+
+def test_copies_of_daily_totals_are_not_shuffled(spark):
+    access = read_table(spark, "data_access_logs", table_path(data_dir("sf0.001"), "data_access_logs"))
+    parts = daily_volume_parts(access, "2024-01-01", "2024-02-01")
+    assert "hashpartitioning(run_date" not in parts._jdf.queryExecution().executedPlan().toString()
