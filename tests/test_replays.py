@@ -9,8 +9,6 @@ from logwarden.operators.logins import dormant_account_logins, rolling_failed_co
 from logwarden.plans.backfill import daily_volume_parts, merge_failed_login_findings
 from logwarden.sources.schemas import SCHEMAS
 from logwarden.sources.store import TableStore
-from logwarden.sources.tables import read_table, table_path
-from testtables import data_dir
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 HOUR = dt.timedelta(hours=1)
@@ -66,6 +64,6 @@ def test_zscores_keep_days_without_user(spark):
 
 
 def test_copies_of_daily_totals_are_not_shuffled(spark):
-    access = read_table(spark, "data_access_logs", table_path(data_dir("sf0.001"), "data_access_logs"))
+    access = spark.range(9).selectExpr("'ana' user_id", "timestamp'2024-01-05 12:00:00' + make_dt_interval(id) ts", "id bytes_transferred")
     parts = daily_volume_parts(access, "2024-01-01", "2024-02-01")
     assert "hashpartitioning(run_date" not in parts._jdf.queryExecution().executedPlan().toString()
