@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections import Counter
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +125,22 @@ def scores(model: ToxicityModel, texts: list[str], words: Vocabulary | None = No
     return _score(model, _responses(model, numbered, words.embedded())[0])
 
 
+def _numbered(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The texts' lower-cased words by number, and the part hashes of each numbered word.
+
+    Word 0 stands in a text without words and has no parts. All but the distinct words
+    themselves is kept in arrays, which take a fraction of the memory of Python numbers.
+    """
+    names: dict[str, int] = {"": 0}
+    numbered = []
+    for text in texts:
+        words = WORD.findall(text.lower()) or [""]
+        numbered.append(np.fromiter((names.setdefault(w, len(names)) for w in words), np.int32, len(words)))
+    hashes = np.fromiter(chain.from_iterable(map(part_hashes, names)), np.uint64, len(names) * WIDTH).reshape(-1, WIDTH)
+    hashes[0] = UNSEEN
+    return numbered, hashes
+
+
 def fit(texts: list[str], toxic: np.ndarray, langs: list[str], epochs: int = 8, seed: int = 7) -> ToxicityModel:
     """Train on labelled texts; every fifth text only calibrates the thresholds.
 
@@ -135,16 +151,21 @@ def fit(texts: list[str], toxic: np.ndarray, langs: list[str], epochs: int = 8,
     normal = lambda scale, *shape: rng.normal(0, scale, shape).astype(np.float32)
     aside = np.arange(len(texts)) % 5 == 4
     train = np.flatnonzero(~aside)
-    spread = Counter(h for i in train for h in {h for w in set(WORD.findall(texts[i].lower())) for h in part_hashes(w)})
-    known = [h for h, count in spread.items() if count >= 3 and h != UNSEEN]
+    numbered, hashes = _numbered([texts[i] for i in train])
+    numbered = dict(zip(train.tolist(), numbered))
+    found = np.unique(hashes)
+    parts = np.searchsorted(found, hashes).astype(np.int32)
+    del hashes
+    spread = np.zeros(len(found), np.int64)
+    for words in numbered.values():
+        spread[np.unique(parts[np.unique(words)])] += 1
+    known = (spread >= 3) & (found != UNSEEN)
+    parts = np.where(known, np.cumsum(known), UNSEEN).astype(np.int32)[parts]
     model = ToxicityModel(
-        {h: row for row, h in enumerate(known, 1)}, normal(0.05, len(known) + 1, DIMENSIONS),
+        {h: row for row, h in enumerate(found[known].tolist(), 1)}, normal(0.05, known.sum() + 1, DIMENSIONS),
         normal(0.3, DIMENSIONS, sum(WIDTHS) * FILTERS), np.zeros(columns, np.float32),
         np.abs(normal(0.3, columns)), np.full(1, -1, np.float32))
     model.embeddings[UNSEEN] = 0
-    words = Vocabulary(model)
-    numbered = {i: words.numbers(texts[i]) for i in train}
-    parts = np.array(words.parts).reshape(-1, WIDTH)
     share = np.clip(toxic[train].mean() if len(train) else 0.5, 1e-3, 1 - 1e-3)
     cost = np.where(toxic, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
     squares: dict[str, np.ndarray] = {}
