@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwarden.functions.timebounds import ts_lit
-from logwarden.plans import jobs
+from logwarden.plans import hourly, jobs
 from logwarden.plans import suite as S
 from logwarden.sources.store import TableStore
 from testtables import data_dir
@@ -47,3 +47,12 @@ def test_hours_equal_single_runs(spark, scratch_dir, params):
 def test_default_period_is_the_whole_log(spark):
     hours = {r.as_of for r in jobs.scheduled_detection_runs(spark, data_dir("sf0.001")).collect()}
     assert len(hours) > 2900 and max(hours) - min(hours) == dt.timedelta(hours=len(hours) - 1)
+
+
+def test_running_totals_hold_from_step_to_step(spark):
+    steps = [("a", 2, 1), ("a", 2, 2), ("a", 5, -1), ("a", 8, -2), ("b", 0, 1), (None, 7, 1)]
+    found = hourly._per_run(spark.createDataFrame(steps, "k string, _at int, _step int"), ["k"], 8, "n")
+    assert {r.k: r.n for r in found.collect()} == {
+        "a": [0, 0, 3, 3, 3, 2, 2, 2], "b": [1] * 8, None: [0] * 7 + [1]}
+    # no stretch is searched again for every run
+    assert "filter(" not in found._jdf.queryExecution().optimizedPlan().toString()
