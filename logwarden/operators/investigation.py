@@ -128,7 +128,8 @@ def user_sessions(auth: DataFrame, access: DataFrame, audit: DataFrame, gap_minu
 
     Time is cut into slots as long as the gap. Events of one slot always share a session, so
     the logs are reduced to one row per account, slot and address before anything is put in
-    order. Sessions are then joined from slots, whose number per account is bounded by the calendar.
+    order. These rows are dealt by account once; their number per account is bounded by the calendar
+    and its addresses, and finding and summing the sessions then needs no further shuffle.
     """
     gap = positive_int(gap_minutes, 30, "gap_minutes") * 60_000_000
     if not gap:
@@ -147,17 +148,16 @@ def user_sessions(auth: DataFrame, access: DataFrame, audit: DataFrame, gap_minu
         .unionByName(events(access, "user_id", size=F.coalesce("bytes_transferred", none), accesses=F.lit(True),
                             sensitive_accesses=F.col("is_sensitive")))
         .unionByName(events(audit, "admin_user", changes_made=F.lit(True))))
-    slot = ["user_id", "slot"]
     cells = everything.groupBy("user_id", F.floor(F.unix_micros("ts") / F.lit(gap)).alias("slot"), "source_ip").agg(
         F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("events"),
         *[F.sum(c).alias(c) for c in [*counts, "total_bytes"]])
-    by_time = Window.partitionBy("user_id").orderBy("slot")
-    slots = cells.groupBy(*slot).agg(F.min("start").alias("_start"), F.max("end").alias("_end"))
-    apart = F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(by_time))
-    opens = F.when(F.coalesce(apart >= gap, F.lit(True)), F.col("_start"))
-    sessions = slots.withColumn("_opens", opens).select(
-        *slot, F.last("_opens", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start"))
-    return cells.join(sessions, slot).groupBy("user_id", "session_start").agg(
+    by_slot = Window.partitionBy("user_id").orderBy("slot")
+    so_far, before = (by_slot.rangeBetween(Window.unboundedPreceding, n) for n in (0, -1))
+    slot_start = F.min("start").over(by_slot.rangeBetween(0, 0))
+    apart = F.unix_micros(slot_start) - F.unix_micros(F.max("end").over(before))
+    sessions = cells.withColumn("_opens", F.when(F.coalesce(apart >= gap, F.lit(True)), slot_start)).withColumn(
+        "session_start", F.max("_opens").over(so_far))
+    return sessions.groupBy("user_id", "session_start").agg(
         F.max("end").alias("session_end"), F.sum("events").alias("events"), F.sum("logins_ok").alias("logins_ok"),
         F.sum("logins_failed").alias("logins_failed"), F.count_distinct("source_ip").alias("distinct_ips"),
         F.sum("accesses").alias("accesses"), F.sum("sensitive_accesses").alias("sensitive_accesses"),

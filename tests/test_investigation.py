@@ -172,3 +172,9 @@ def test_empty_logs(spark):
     for df in (incident_scope(auth, access, audit, AS_OF), permission_change_evidence(audit, windows, auth, AS_OF),
                user_sessions(auth, access, audit), access_rights_history(audit), access_rights_usage(audit, auth, access)):
         assert df.collect() == []
+
+
+def test_sessions_deal_the_logs_by_account_once(spark):
+    tables = [spark.createDataFrame([], SCHEMAS[n]) for n in ("auth_logs", "data_access_logs", "user_permissions_audit")]
+    plan = user_sessions(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
