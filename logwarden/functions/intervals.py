@@ -41,7 +41,7 @@ def interval_join(events: DataFrame, intervals: DataFrame, keys: list[tuple[str,
 
 
 def merge_close_intervals(pieces: DataFrame, keys: list[str], gap_micros: int,
-                          bucket_micros: int | None = None) -> DataFrame:
+                          bucket_micros: int | None = None, tasks: int | None = None) -> DataFrame:
     """Merge ``[start, end]`` pieces per key whenever the next starts < gap after.
 
     ``pieces`` has the key columns, ``start``, ``end`` (timestamps) and
@@ -51,10 +51,13 @@ def merge_close_intervals(pieces: DataFrame, keys: list[str], gap_micros: int,
     pieces of other buckets only if it is the last of its bucket or starts
     less than a gap after the furthest end reached by earlier buckets;
     every other piece is already final. Only those open pieces, about two
-    per bucket, go through the second, per-key pass.
+    per bucket, go through the second, per-key pass. Both passes deal their rows to
+    ``tasks`` partitions, or to as many as Spark chooses.
     """
 
     def merge(df: DataFrame, part: list[str]) -> DataFrame:
+        if tasks:
+            df = df.repartition(tasks, *part)
         order = Window.partitionBy(*part).orderBy("start", "end")
         before = order.rowsBetween(Window.unboundedPreceding, -1)
         prev_end = F.max("end").over(before)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.functions.params import param, positive_int
+from logwarden.functions.skew import tasks_for
 from logwarden.functions.timebounds import (
     check_zone,
     local_wall_clock,
@@ -516,7 +517,7 @@ def failed_login_bursts(auth: DataFrame, gap_minutes=30, min_failures=5) -> Data
     pieces = (auth.where((F.col("event_type") == LOGIN_FAILED) & F.col("ts").isNotNull())
               .select("user_id", "source_ip", F.col("ts").alias("start"), F.col("ts").alias("end"),
                       F.lit(1).cast("bigint").alias("n")))
-    bursts = merge_close_intervals(pieces, ["user_id", "source_ip"], gap, _MICROS_PER_HOUR)
+    bursts = merge_close_intervals(pieces, ["user_id", "source_ip"], gap, _MICROS_PER_HOUR, tasks_for(auth.count()))
     return bursts.where(F.col("n") >= n).select(
         "user_id", "source_ip", F.col("start").alias("burst_start"),
         F.col("end").alias("burst_end"), F.col("n").alias("failed_count"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwarden.functions.skew import tasks_for
-from logwarden.operators import rights
+from logwarden.operators import logins, rights
 from logwarden.sources.schemas import SCHEMAS
 
 
@@ -28,7 +28,7 @@ def shuffles(df) -> list[str]:
 
 @pytest.fixture
 def few_rows_a_task(monkeypatch):
-    for module in (rights,):
+    for module in (logins, rights):
         monkeypatch.setattr(module, "tasks_for", lambda rows: 37)
     return "37)"
 
@@ -37,6 +37,12 @@ def test_tasks_grow_with_the_rows():
     assert [tasks_for(n) for n in (0, 1, 500_000, 500_001, 50_000_000)] == [1, 1, 1, 2, 100]
 
 
+def test_bursts_are_merged_by_tasks_of_bounded_size(spark, few_rows_a_task):
+    found = shuffles(logins.failed_login_bursts(made_up(spark, "auth_logs")))
+    assert any(f"hashpartitioning(user_id, source_ip, _bucket, {few_rows_a_task}" in s for s in found)
+    assert any(f"hashpartitioning(user_id, source_ip, {few_rows_a_task}" in s for s in found)
+
+
 def test_a_busy_account_with_rights_is_spread_over_days(spark, few_rows_a_task, monkeypatch):
     written = []
     cut = rights.cut_lineage
