@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logwarden.functions.skew import tasks_for
 from logwarden.operators.quality import event_type_rule, privilege_rule
 from logwarden.sources.schemas import (
     KEYS,
@@ -274,14 +275,17 @@ def dedupe_logs(spark: SparkSession, raw_paths: dict[str, str], store: TableStor
 
     The copy (partitioned by the UTC day of ``ts``) keeps in ``copies`` how often each
     row occurred, and the report reads that column, so every log is grouped
-    once. The partial aggregate absorbs a row repeated millions of times. One
+    once. Rows are dealt by ranges of day and sort columns, the layout of the copy, before
+    they are grouped: equal rows share a range, so grouping needs no shuffle of its own. A
+    row repeated millions of times passes through one task, which keeps only its count. One
     commit publishes all copies.
     """
     paths, grouped = {}, {}
     for name in LOG_TABLES:
-        copy = dedupe(read_table(spark, name, raw_paths[name])).withColumn("event_date", F.to_date("ts"))
+        rows = read_table(spark, name, raw_paths[name]).withColumn("event_date", F.to_date("ts"))
+        copy = dedupe(rows.repartitionByRange(tasks_for(rows.count()), "event_date", *SORT_KEYS[name]))
         path = store.write_version(name + "_distinct", copy, partition_by=["event_date"],
-                                   sort_by=SORT_KEYS[name])
+                                   sort_by=SORT_KEYS[name], dealt=True)
         paths[name + "_distinct"] = path
         grouped[name] = spark.read.schema(copy.schema).parquet(path)
     store.replace_many(paths)

@@ -78,13 +78,16 @@ class TableStore:
     # ------------------------------------------------------------ writes
 
     def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-                      sort_by: list[str] | None = None) -> str:
-        """Write ``df`` to a fresh folder of ``name``; not visible until committed."""
+                      sort_by: list[str] | None = None, dealt: bool = False) -> str:
+        """Write ``df`` to a fresh folder of ``name``; not visible until committed.
+
+        With ``dealt`` the rows already lie in ranges of the partition and sort columns.
+        """
         path = self._new_folder(name)
         out = df
         if partition_by:
             keys = list(partition_by) + list(sort_by or [])
-            out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            out = (out if dealt else out.repartitionByRange(*keys)).sortWithinPartitions(*keys)
         elif sort_by:
             out = out.sortWithinPartitions(*sort_by)
         writer = out.write.mode("errorifexists")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.skew import tasks_for
 from logwarden.operators import logins, rights
-from logwarden.sources.schemas import SCHEMAS
+from logwarden.sources import loaders
+from logwarden.sources.schemas import LOG_TABLES, SCHEMAS
+from logwarden.sources.store import TableStore
 
 
 def made_up(spark, name):
@@ -28,7 +30,7 @@ def shuffles(df) -> list[str]:
 
 @pytest.fixture
 def few_rows_a_task(monkeypatch):
-    for module in (logins, rights):
+    for module in (logins, rights, loaders):
         monkeypatch.setattr(module, "tasks_for", lambda rows: 37)
     return "37)"
 
@@ -55,3 +57,17 @@ def test_a_busy_account_with_rights_is_spread_over_days(spark, few_rows_a_task,
     dealt = [s for s in written[-1] if f"hashpartitioning(user_id, _b, {few_rows_a_task}" in s]
     by_account = [s for s in written[-1] if re.search(r"hashpartitioning\(user_id, \d+\)", s)]
     assert dealt and len(by_account) == 1  # the latter has one row per account and day
+
+
+def test_repeats_are_counted_in_the_layout_of_the_copy(spark, few_rows_a_task, monkeypatch, tmp_path):
+    written = []
+    write = TableStore.write_version
+    monkeypatch.setattr(TableStore, "write_version", lambda self, name, df, *a, **b: written.append(shuffles(df)) or write(self, name, df, *a, **b))
+    paths = {n: str(tmp_path / n) for n in LOG_TABLES}
+    for name, path in paths.items():
+        made_up(spark, name).write.parquet(path)
+    store = TableStore(spark, str(tmp_path / "store"))
+    report = loaders.dedupe_logs(spark, paths, store).groupBy("table_name").agg(F.sum("input_rows"), F.sum("distinct_rows"), F.sum("repeat_rows"))
+    assert sorted(map(tuple, report.collect())) == sorted((n, 80, 40, 40) for n in LOG_TABLES)
+    assert [len(s) for s in written] == [1] * len(LOG_TABLES)
+    assert all("rangepartitioning(event_date" in s[0] and few_rows_a_task in s[0] for s in written)
