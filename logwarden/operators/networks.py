@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.params import positive_int
+from logwarden.functions.skew import tasks_for
 from logwarden.operators.logins import successes
 
 
@@ -32,14 +33,16 @@ def login_address_countries(auth: DataFrame, geo: DataFrame, min_bits_v4=16, min
     networks that holds a known one. An equal address shares all bits, so an entry of its
     own always wins. Both sides are reduced to distinct addresses before they are spread over
     their networks, and only those are parsed, in batches, by Python's own address reader.
+    Since few bytes of addresses become many networks, they are dealt to enough tasks first.
     """
     least_v4, least_v6 = positive_int(min_bits_v4, 16, "min_bits_v4"), positive_int(min_bits_v6, 32, "min_bits_v6")
     read = F.arrow_udf(_bits, "string")
+    tasks = tasks_for(auth.count() + 32 * geo.count())
 
     def networks(addresses: DataFrame) -> DataFrame:
         size = F.length("_bits")
         lengths = F.sequence(F.when(size == 32, F.least(F.lit(least_v4), size)).otherwise(F.least(F.lit(least_v6), size)), size)
-        return addresses.where("_bits IS NOT NULL").withColumn("_size", size).withColumn("shared_bits", F.explode(lengths)).withColumn(
+        return addresses.where("_bits IS NOT NULL").repartition(tasks, "_bits").withColumn("_size", size).withColumn("shared_bits", F.explode(lengths)).withColumn(
             "_net", F.expr("left(_bits, shared_bits)")).drop("_bits")
 
     logins = successes(auth).where(F.col("source_ip").isNotNull()).groupBy("source_ip").agg(F.count(F.lit(1)).alias("logins"))
@@ -48,8 +51,8 @@ def login_address_countries(auth: DataFrame, geo: DataFrame, min_bits_v4=16, min
     key = ["_size", "_net"]
     counts = networks(known.select("country", "_n", read("ip").alias("_bits"))).groupBy(*key, "country").agg(F.sum("_n").alias("_n"))
     # The most frequent country; of equally frequent ones the least.
-    named = counts.groupBy(*key).agg(F.sum("_n").alias("known_addresses"), F.min(F.struct(-F.col("_n"), "country"))["country"].alias("country"))
-    best = (networks(logins.select("source_ip", "_bits")).join(named, key).groupBy("source_ip")
+    named = counts.repartition(tasks, *key).groupBy(*key).agg(F.sum("_n").alias("known_addresses"), F.min(F.struct(-F.col("_n"), "country"))["country"].alias("country"))
+    best = (networks(logins.select("source_ip", "_bits")).repartition(tasks, *key).join(named, key).groupBy("source_ip")
             .agg(F.max(F.struct("shared_bits", "known_addresses", "country")).alias("_b")))
     return logins.join(best, "source_ip", "left").select(
         "source_ip", "_b.country", F.col("_b.shared_bits").cast("int").alias("shared_bits"),

@@ -2,8 +2,12 @@
 
 import ipaddress
 import random
+import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from logwarden.operators import networks
 from logwarden.operators.networks import login_address_countries
 from logwarden.sources.schemas import SCHEMAS
 
@@ -41,3 +45,12 @@ def test_equals_comparison_with_every_known_address(spark):
     auth = spark.createDataFrame([(None, "u", a, "LOGIN_SUCCESS") for a in addresses] + [(None, "u", "10.9.9.9", "LOGIN_FAILED")], SCHEMAS["auth_logs"])
     found = login_address_countries(auth, spark.createDataFrame(known, SCHEMAS["ip_geolocation"])).collect()
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
+def test_addresses_are_spread_before_they_become_networks(spark, monkeypatch):
+    monkeypatch.setattr(networks, "tasks_for", lambda rows: 37)
+    address = F.concat(F.lit("10.0.0."), F.col("id"))  # made up for this test
+    auth = spark.range(9).select(address.alias("source_ip"), F.lit("LOGIN_SUCCESS").alias("event_type"))
+    geo = spark.range(9).select(address.alias("ip"), F.lit("NL").alias("country"))
+    plan = networks.login_address_countries(auth, geo)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(_bits#\d+, 37\)", plan)) == 2
